@@ -3,18 +3,30 @@
 The tables folder holds one Parquet dataset per input table
 (``title_basics``, ``title_ratings``, ``title_principals``, ``name_basics``,
 ``ratings_feed``).  Jobs that store outputs write below a fresh folder under
-the session's shared ``spark.checkpoint.dir`` and return what they read back.
-Plain analytical jobs return the lazy result for the caller to write or show.
+the session's shared ``spark.checkpoint.dir`` and return what they read back;
+plain analytical jobs return the lazy result for the caller to write or show.
+
+Run one from the command line with ``python -m reelspark <job> <tables_dir>``.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelspark.functions import decade
 from reelspark.plans import catalogue as cat
+from reelspark.plans import feed as fq
+from reelspark.plans import network as nq
+from reelspark.plans import people as pq
+from reelspark.plans import pipelines as pl
+from reelspark.plans import titles as tq
+from reelspark.schemas import CATALOGUE, YEARLY_SUMMARY
 from reelspark.session import work_path
 from reelspark.sources import Tables, write_parquet, write_text_lines
-from reelspark.schemas import CATALOGUE, YEARLY_SUMMARY
+
+log = logging.getLogger("reelspark")
 
 
 def _catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -22,17 +34,24 @@ def _catalogue(spark: SparkSession, root: str) -> DataFrame:
     return cat.title_catalogue(t.basics, t.ratings)
 
 
-def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """Build the nested catalogue, store it as Parquet and return the stored copy."""
+def _stored_catalogue(spark: SparkSession, root: str) -> str:
     out = work_path(spark, "catalogue")
     write_parquet(_catalogue(spark, root), out, CATALOGUE)
-    return spark.read.parquet(out)
+    return out
+
+
+# --- the catalogue and its readers -------------------------------------------------
+
+def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Build the nested catalogue, store it as Parquet and return the stored copy."""
+    return spark.read.parquet(_stored_catalogue(spark, root))
 
 
 def movies_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly movie summary, stored as nested Parquet; returns the stored copy."""
+    """Yearly movie summary from the stored catalogue, stored as nested Parquet."""
+    stored = spark.read.parquet(_stored_catalogue(spark, root))
     out = work_path(spark, "movies_by_year")
-    write_parquet(cat.movies_by_year(_catalogue(spark, root)), out, YEARLY_SUMMARY)
+    write_parquet(cat.movies_by_year(stored), out, YEARLY_SUMMARY)
     return spark.read.parquet(out)
 
 
@@ -41,3 +60,317 @@ def recommend_by_genre(spark: SparkSession, root: str) -> DataFrame:
     recs = cat.recommend_by_genre(_catalogue(spark, root))
     write_text_lines(cat.recommendation_lines(recs), work_path(spark, "recommendations"))
     return recs
+
+
+def catalogue_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store the catalogue, then the yearly summary and recommendations built from it."""
+    t = Tables(spark, root)
+    base = work_path(spark, "catalogue_batch_run")
+    return pl.catalogue_batch_run(spark, t.basics, t.ratings, f"{base}/catalogue",
+                                  f"{base}/movies_by_year", f"{base}/recommendations")
+
+
+def export_catalogue_json(spark: SparkSession, root: str) -> DataFrame:
+    """The stored catalogue as JSON lines: ``(tconst, json)``."""
+    return pl.export_json(spark, _stored_catalogue(spark, root), work_path(spark, "catalogue_json"), "tconst")
+
+
+def export_yearly_json(spark: SparkSession, root: str) -> DataFrame:
+    """The stored yearly summary as JSON lines: ``(year, json)``."""
+    yearly = work_path(spark, "movies_by_year")
+    write_parquet(cat.movies_by_year(spark.read.parquet(_stored_catalogue(spark, root))), yearly, YEARLY_SUMMARY)
+    return pl.export_json(spark, yearly, work_path(spark, "yearly_json"), "year")
+
+
+# --- staging and staged jobs -------------------------------------------------------
+
+def _staged(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    t = Tables(spark, root)
+    dst = work_path(spark, "staged")
+    counts = pl.stage_datasets(spark, t.basics, t.ratings, t.principals, t.names, dst)
+    return dst, counts
+
+
+def stage_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four trimmed TSV copies; ``(dataset, rows)`` written."""
+    return _staged(spark, root)[1]
+
+
+def staged_leaderboards_run(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the datasets, then list the three leaderboards computed over the staged copies."""
+    dst, _ = _staged(spark, root)
+    return pl.staged_leaderboards(spark, dst)
+
+
+def actor_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the datasets, then build and store the actor profiles from the staged copies."""
+    dst, _ = _staged(spark, root)
+    return pl.staged_actor_profiles(spark, dst, work_path(spark, "actor_profiles"))
+
+
+# --- title reports -----------------------------------------------------------------
+
+def top_genre_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return tq.top_genre_by_decade(Tables(spark, root).basics)
+
+
+def best_title_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.best_title_by_year(t.basics, t.ratings)
+
+
+def title_genres(spark: SparkSession, root: str) -> DataFrame:
+    return tq.title_genres(Tables(spark, root).basics)
+
+
+def genre_title_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.genre_title_counts(t.basics, t.ratings)
+
+
+def genre_decade_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return tq.genre_decade_histogram(Tables(spark, root).basics)
+
+
+def titles_per_year_type(spark: SparkSession, root: str) -> DataFrame:
+    return tq.titles_per_year_type(Tables(spark, root).basics)
+
+
+def most_voted_titles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.most_voted_titles(t.basics, t.ratings)
+
+
+def top_rated_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.top_rated_per_genre(t.basics, t.ratings)
+
+
+def best_title_by_year_genre(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.best_title_by_year_genre(t.basics, t.ratings)
+
+
+def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return tq.genre_pair_counts(Tables(spark, root).basics)
+
+
+def weighted_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.weighted_rating_by_genre(t.basics, t.ratings)
+
+
+def rating_summary_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.rating_summary_by_year(t.basics, t.ratings)
+
+
+def runtime_trend_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return tq.runtime_trend_by_genre(Tables(spark, root).basics)
+
+
+def series_longevity(spark: SparkSession, root: str) -> DataFrame:
+    return tq.series_longevity(Tables(spark, root).basics)
+
+
+def rating_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tq.rating_quantiles_by_genre(t.basics, t.ratings)
+
+
+def runtime_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return tq.runtime_quantiles_by_type(Tables(spark, root).basics)
+
+
+def duplicate_title_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return tq.duplicate_title_candidates(Tables(spark, root).basics)
+
+
+# --- people reports ----------------------------------------------------------------
+
+def most_credited_people(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.most_credited_people(t.principals, t.names)
+
+
+def most_credited_distinct(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.most_credited_distinct(t.principals, t.names)
+
+
+def person_average_rating(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.person_average_rating(t.ratings, t.principals)
+
+
+def actor_careers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.actor_careers(t.basics, t.ratings, t.principals, t.names)
+
+
+def actor_hits(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.actor_hits(t.ratings, t.principals)
+
+
+def generation_top_actors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.generation_top_actors(t.ratings, t.principals, t.names)
+
+
+def collaborators(spark: SparkSession, root: str) -> DataFrame:
+    return pq.collaborators(Tables(spark, root).principals)
+
+
+def collaboration_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return pq.collaboration_pairs(Tables(spark, root).principals)
+
+
+def collaborator_sets(spark: SparkSession, root: str) -> DataFrame:
+    return pq.collaborator_sets(Tables(spark, root).principals)
+
+
+def top_collaborators(spark: SparkSession, root: str) -> DataFrame:
+    return pq.top_collaborators(Tables(spark, root).principals)
+
+
+def director_actor_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return pq.director_actor_pairs(Tables(spark, root).principals)
+
+
+def actor_age_at_release(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.actor_age_at_release(t.basics, t.principals, t.names)
+
+
+def category_counts_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.category_counts_by_decade(t.basics, t.principals)
+
+
+def profession_counts(spark: SparkSession, root: str) -> DataFrame:
+    return pq.profession_counts(Tables(spark, root).names)
+
+
+def known_for_without_credit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.known_for_without_credit(t.principals, t.names)
+
+
+def credits_per_title(spark: SparkSession, root: str) -> DataFrame:
+    return pq.credits_per_title(Tables(spark, root).principals)
+
+
+def credit_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Write the de-duplicated credits and return them; the removed-row count is logged."""
+    t = Tables(spark, root)
+    out = work_path(spark, "credits_dedup")
+    deduped = pq.credit_dedup(t.principals)
+    write_parquet(deduped, out)
+    stored = spark.read.parquet(out)
+    removed = t.principals.count() - stored.count()
+    log.info("credit_dedup removed %d repeated credit rows", removed)
+    return stored
+
+
+def credit_details(spark: SparkSession, root: str) -> DataFrame:
+    """Write the denormalised credits partitioned by decade of release; return them."""
+    t = Tables(spark, root)
+    details = pq.credit_details(t.basics, t.ratings, t.principals, t.names)
+    out = work_path(spark, "credit_details")
+    write_parquet(details.withColumn("decade", decade("startYear")), out, partition_by=["decade"])
+    return spark.read.parquet(out).select(*details.columns)
+
+
+def person_top_genre(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.person_top_genre(t.basics, t.principals)
+
+
+def title_cast_lists(spark: SparkSession, root: str) -> DataFrame:
+    return pq.title_cast_lists(Tables(spark, root).principals)
+
+
+def person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.person_filmography(t.basics, t.ratings, t.principals)
+
+
+def homonym_people(spark: SparkSession, root: str) -> DataFrame:
+    return pq.homonym_people(Tables(spark, root).names)
+
+
+def approx_distinct_people_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pq.approx_distinct_people_by_year(t.basics, t.principals)
+
+
+def approx_distinct_collaborators(spark: SparkSession, root: str) -> DataFrame:
+    return pq.approx_distinct_collaborators(Tables(spark, root).principals)
+
+
+def approx_top_people_by_credits(spark: SparkSession, root: str) -> DataFrame:
+    return pq.approx_top_people_by_credits(Tables(spark, root).principals)
+
+
+# --- collaboration graph -----------------------------------------------------------
+
+def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return nq.collaboration_components(Tables(spark, root).principals)
+
+
+def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
+    return nq.degrees_of_separation(Tables(spark, root).principals)
+
+
+def collaborator_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return nq.collaborator_pagerank(Tables(spark, root).principals)
+
+
+# --- rating feed -------------------------------------------------------------------
+
+def ratings_feed_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Valid feed lines as typed rows; invalid lines are written to a quarantine folder."""
+    feed = Tables(spark, root).feed
+    write_parquet(fq.feed_rejects(feed), work_path(spark, "feed_quarantine"))
+    return fq.parse_feed(feed)
+
+
+def ratings_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid feed lines with their reason, written to a quarantine folder and returned."""
+    out = work_path(spark, "feed_quarantine")
+    write_parquet(fq.feed_rejects(Tables(spark, root).feed), out)
+    return spark.read.parquet(out)
+
+
+def ratings_feed_upsert(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fq.upsert_ratings(spark, t.ratings, t.feed, work_path(spark, "ratings_store"))
+
+
+def catalogue_feed_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    stored = spark.read.parquet(_stored_catalogue(spark, root))
+    return fq.refresh_catalogue(spark, stored, t.feed, work_path(spark, "catalogue_store"))
+
+
+def feed_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    return fq.feed_delivery_audit(Tables(spark, root).feed)
+
+
+def daily_vote_movers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fq.daily_vote_movers(t.ratings, t.feed)
+
+
+def rating_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return fq.rating_change_history(Tables(spark, root).feed)
+
+
+# --- prediction --------------------------------------------------------------------
+
+def rating_prediction_unrated(spark: SparkSession, root: str) -> DataFrame:
+    """Train on rated titles and predict a rating for every unrated title."""
+    from reelspark.plans import prediction
+    t = Tables(spark, root)
+    return prediction.rating_prediction_unrated(t.basics, t.ratings, t.principals)
