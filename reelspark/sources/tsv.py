@@ -64,8 +64,9 @@ def read_tsv(spark: SparkSession, path: str | list[str], schema: T.StructType |
             bad_value = bad_value | (raw.isNotNull() & value.isNull())
     bad = ~good_count | bad_value
     if mode.upper() == "FAILFAST":
+        # A filter, unlike an unused column, is never pruned: every row is checked.
         guard = F.when(bad, F.raise_error(F.concat(F.lit("malformed TSV row: "), F.col("_line"))))
-        return body.select(*typed, guard.alias("_guard")).drop("_guard")
+        return body.where(guard.isNull()).select(*typed)
     if mode.upper() == "DROPMALFORMED":
         return body.where(~bad).select(*typed)
     raise ValueError(f"unknown mode {mode}")

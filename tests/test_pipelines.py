@@ -1,0 +1,143 @@
+"""Stored outputs: TSV staging round trips, JSON dumps, the batch run and staged leaderboards."""
+
+import gzip
+import json
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from reelspark.plans import catalogue as cat
+from reelspark.plans import people as pq
+from reelspark.plans import pipelines as pl
+from reelspark.plans import titles as tq
+from reelspark.schemas import TITLE_BASICS
+from reelspark.sources import Tables, read_tsv, write_tsv
+from tests.conftest import assert_same_rows, duck, rows_of
+
+
+def _scratch() -> str:
+    return tempfile.mkdtemp(prefix="run-")
+
+
+def test_tsv_round_trip_keeps_odd_text(spark):
+    # Made-up titles with the awkward text the format must carry unchanged.
+    rows = [
+        ("tt1", "movie", '"Door', ' Porta ', 0, 1994, None, None, "Drama,Comedy"),
+        ("tt2", "movie", "", "Maré", 1, None, None, 90, None),
+        ("tt3", "short", "Ñandú  ", "中文标题", 0, 2001, 2004, 45, "\\N literal"),
+    ]
+    df = spark.createDataFrame(rows, TITLE_BASICS)
+    out = os.path.join(_scratch(), "t")
+    write_tsv(df.repartition(2), out)
+    back = read_tsv(spark, out, TITLE_BASICS)
+    expected = [dict(zip(TITLE_BASICS.fieldNames(), r)) for r in rows]
+    # A field holding the two characters \N reads back as null: the format's null token.
+    expected[2]["genres"] = "\\N literal"
+    assert_same_rows(rows_of(back), expected)
+
+
+def test_tsv_reads_gzip_and_fails_fast_on_bad_rows(spark):
+    folder = _scratch()
+    header = "\t".join(TITLE_BASICS.fieldNames())
+    with gzip.open(os.path.join(folder, "part-0.tsv.gz"), "wt", encoding="utf-8") as f:
+        f.write(header + "\n" + "tt9\tmovie\tA\tB\t0\t1999\t\\N\t\\N\tDrama\n")
+    ok = read_tsv(spark, folder, TITLE_BASICS)
+    assert rows_of(ok)[0]["startYear"] == 1999 and rows_of(ok)[0]["endYear"] is None
+    bad = _scratch()
+    with open(os.path.join(bad, "part-0.tsv"), "w", encoding="utf-8") as f:
+        f.write(header + "\n" + "tt9\tmovie\tA\tB\tzero\t1999\t\\N\t\\N\tDrama\n")
+    with pytest.raises(Exception):
+        read_tsv(spark, bad, TITLE_BASICS).collect()
+    assert read_tsv(spark, bad, TITLE_BASICS, mode="DROPMALFORMED").count() == 0
+
+
+def test_stage_datasets_round_trip(spark, odd):
+    t = Tables(spark, odd)
+    dst = os.path.join(_scratch(), "staged")
+    counts = {r["dataset"]: r["rows"] for r in rows_of(
+        pl.stage_datasets(spark, t.basics, t.ratings, t.principals, t.names, dst))}
+    assert counts == {"titles": t.basics.count(), "ratings": t.ratings.count(),
+                      "credits": t.principals.count(), "people": t.names.count()}
+    staged = pl.read_staged(spark, dst)
+    assert_same_rows(rows_of(staged["credits"]), rows_of(t.principals))
+    assert_same_rows(rows_of(staged["titles"]),
+                     rows_of(t.basics.select("tconst", "originalTitle", "startYear", "genres")))
+    with open([os.path.join(dst, "people", f) for f in sorted(os.listdir(os.path.join(dst, "people")))
+               if f.startswith("part-")][0], encoding="utf-8") as f:
+        assert f.readline().rstrip("\n") == "nconst\tprimaryName\tbirthYear\tdeathYear\tprimaryProfession"
+
+
+def test_export_json_parses_back(spark, odd):
+    t = Tables(spark, odd)
+    src = os.path.join(_scratch(), "catalogue")
+    cat.title_catalogue(t.basics, t.ratings).write.parquet(src)
+    out = pl.export_json(spark, src, os.path.join(_scratch(), "json"), "tconst")
+    stored = {r["tconst"]: r for r in rows_of(spark.read.parquet(src))}
+    lines = rows_of(out)
+    assert len(lines) == len(stored)
+    for r in lines[:2000]:
+        obj = json.loads(r["json"])
+        rec = stored[r["tconst"]]
+        assert set(obj) == set(rec)
+        assert obj["titles"] == rec["titles"] and obj["genres"] == rec["genres"]
+        assert obj["startYear"] == rec["startYear"] and obj["numVotes"] == rec["numVotes"]
+        assert abs(obj["averageRating"] - rec["averageRating"]) < 1e-6
+
+
+def test_catalogue_batch_run_rerun_replaces(spark, sf001):
+    t = Tables(spark, sf001)
+    base = _scratch()
+    args = (f"{base}/c", f"{base}/y", f"{base}/r")
+    first = {r["output"]: r["rows"] for r in rows_of(pl.catalogue_batch_run(spark, t.basics, t.ratings, *args))}
+    again = {r["output"]: r["rows"] for r in rows_of(pl.catalogue_batch_run(spark, t.basics, t.ratings, *args))}
+    assert first == again
+    assert first["catalogue"] == t.basics.count()
+    assert first["movies_by_year"] == len(duck(sf001, cat.MOVIES_BY_YEAR_SQL))
+    assert first["recommendations"] == len(duck(sf001, cat.RECOMMEND_BY_GENRE_SQL))
+
+
+def test_recommendation_lines_grouped_and_ordered(spark, sf001):
+    t = Tables(spark, sf001)
+    recs = cat.recommend_by_genre(cat.title_catalogue(t.basics, t.ratings))
+    out = os.path.join(_scratch(), "lines")
+    cat.recommendation_lines(recs).write.text(out)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    lines = []
+    for p in parts:
+        with open(os.path.join(out, p), encoding="utf-8") as f:
+            lines.extend(f.read().splitlines())
+    assert len(lines) == recs.count()
+    order = sorted(rows_of(recs), key=lambda r: (r["genre"].encode(), -r["rating"], r["tconst"]))
+    expected = [f"{r['genre']} {r['title']}\t{r['recommended'] if r['recommended'] is not None else chr(92) + 'N'}"
+                for r in order]
+    assert lines == expected
+
+
+def test_staged_leaderboards_match_direct(spark, sf001):
+    t = Tables(spark, sf001)
+    dst = os.path.join(_scratch(), "staged")
+    pl.stage_datasets(spark, t.basics, t.ratings, t.principals, t.names, dst)
+    board = rows_of(pl.staged_leaderboards(spark, dst))
+    genres = sorted(duck(sf001, tq.TOP_GENRE_BY_DECADE_SQL), key=lambda r: r["decade"])
+    hits = sorted(duck(sf001, tq.BEST_TITLE_BY_YEAR_SQL), key=lambda r: r["year"])
+    people = duck(sf001, pq.MOST_CREDITED_PEOPLE_SQL)
+    expected = (
+        [{"board": "top_genres", "position": i + 1, "key": str(r["decade"]), "label": r["genre"],
+          "value": str(r["n_titles"])} for i, r in enumerate(genres)]
+        + [{"board": "season_hits", "position": i + 1, "key": str(r["year"]), "label": r["title"],
+            "value": str(r["rating"])} for i, r in enumerate(hits)]
+        + [{"board": "top_people", "position": r["rank"], "key": r["nconst"], "label": r["primaryName"],
+            "value": str(r["n_credits"])} for r in people])
+    assert_same_rows(board, expected)
+
+
+def test_staged_profiles_match_direct(spark, sf001):
+    t = Tables(spark, sf001)
+    dst = os.path.join(_scratch(), "staged")
+    pl.stage_datasets(spark, t.basics, t.ratings, t.principals, t.names, dst)
+    staged = pl.staged_actor_profiles(spark, dst, os.path.join(_scratch(), "profiles"), as_of_year=2021)
+    direct = pq.actor_profiles(t.basics, t.ratings, t.principals, t.names, as_of_year=2021)
+    assert_same_rows(rows_of(staged), rows_of(direct))
+    assert staged.where(F.size("generation") == 0).count() == 0
