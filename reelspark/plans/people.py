@@ -97,9 +97,13 @@ def actor_careers(basics: DataFrame, ratings: DataFrame, principals: DataFrame,
         age_years("birthYear", "deathYear", as_of_year).alias("age"))
 
 
-def actor_hits(ratings: DataFrame, principals: DataFrame, k: int = 10) -> DataFrame:
-    """For every credited person, the ids of their ``k`` best-rated credits, best first."""
-    rated = person_credits(principals).join(ratings.select("tconst", "averageRating"), "tconst")
+def actor_hits(ratings: DataFrame, principals: DataFrame, k: int = 10,
+               subjects: DataFrame | None = None) -> DataFrame:
+    """For every credited person (or only ``subjects``), the ids of their ``k`` best-rated credits."""
+    credits = person_credits(principals)
+    if subjects is not None:
+        credits = credits.join(subjects.select("nconst").distinct(), "nconst", "left_semi")
+    rated = credits.join(ratings.select("tconst", "averageRating"), "tconst")
     top = top_k_per_group(rated, ["nconst"], [("averageRating", True), ("tconst", False)], k)
     return ordered_list(top, ["nconst"], "rank", "tconst", "hits")
 
@@ -121,23 +125,25 @@ def generation_top_actors(ratings: DataFrame, principals: DataFrame, names: Data
     return ordered_list(top, ["decade"], "rank", "nconst", "generation")
 
 
-def collaborators(principals: DataFrame) -> DataFrame:
+def collaborators(principals: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
     """For every person, everyone else credited on the same titles, once per pair of credits.
 
     A pair of people on one title contributes ``w_a * w_b`` entries (their
     credit-row counts there), so the self-join runs on collapsed (title,
-    person) rows and the entries are aggregated per (person, friend) before the
-    list is built and expanded.  The list is sorted by id.
+    person) rows and each list is expanded from (friend, count) items after
+    sorting by id.  With ``subjects`` (a DataFrame with ``nconst``) only those
+    people get a list, and the other side is cut before the self-join.
     """
     cast = title_cast(principals)
-    x, y = cast.alias("x"), cast.alias("y")
+    subject_side = cast if subjects is None else cast.join(
+        subjects.select("nconst").distinct(), "nconst", "left_semi")
+    x, y = cast.alias("x"), subject_side.alias("y")
     pairs = (x.join(y, "tconst").where(F.col("x.nconst") != F.col("y.nconst"))
              .select(F.col("y.nconst").alias("nconst"), F.col("x.nconst").alias("friend"),
                      (F.col("x.w") * F.col("y.w")).alias("n")))
-    weighted = pairs.groupBy("nconst", "friend").agg(F.sum("n").alias("n"))
     items = F.array_sort(F.collect_list(F.struct("friend", "n")))
     friends = F.flatten(F.transform(items, lambda e: F.array_repeat(e["friend"], e["n"].cast("int"))))
-    return weighted.groupBy("nconst").agg(friends.alias("friends"))
+    return pairs.groupBy("nconst").agg(friends.alias("friends"))
 
 
 def collaboration_pairs(principals: DataFrame) -> DataFrame:
@@ -338,8 +344,9 @@ def actor_profiles(basics: DataFrame, ratings: DataFrame, principals: DataFrame,
     joined on ``nconst``.
     """
     careers = actor_careers(basics, ratings, principals, names, as_of_year)
-    hits = actor_hits(ratings, principals, k)
-    friends = collaborators(principals)
+    actors = _actors(names).select("nconst")
+    hits = actor_hits(ratings, principals, k, subjects=actors)
+    friends = collaborators(principals, subjects=actors)
     cohorts = generation_top_actors(ratings, principals, names, k) \
         .select(F.col("decade").alias("_decade"), "generation")
     people = careers.join(hits, "nconst").join(friends, "nconst")
