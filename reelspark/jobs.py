@@ -21,6 +21,8 @@ from reelspark.plans import feed as fq
 from reelspark.plans import network as nq
 from reelspark.plans import people as pq
 from reelspark.plans import pipelines as pl
+from reelspark.plans import prediction
+from reelspark.plans import quality
 from reelspark.plans import titles as tq
 from reelspark.schemas import CATALOGUE, YEARLY_SUMMARY
 from reelspark.session import work_path
@@ -371,6 +373,21 @@ def rating_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_prediction_unrated(spark: SparkSession, root: str) -> DataFrame:
     """Train on rated titles and predict a rating for every unrated title."""
-    from reelspark.plans import prediction
     t = Tables(spark, root)
     return prediction.rating_prediction_unrated(t.basics, t.ratings, t.principals)
+
+
+# --- data quality ------------------------------------------------------------------
+
+def catalogue_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-breaking row counts; the offending rows are written to a quarantine folder."""
+    t = Tables(spark, root)
+    quality.quarantine_rule_breakers(spark, t.basics, t.ratings, t.principals, t.names,
+                                     work_path(spark, "quality_quarantine"))
+    return quality.catalogue_quality_report(t.basics, t.ratings, t.principals, t.names)
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of references between the tables that point nowhere."""
+    t = Tables(spark, root)
+    return quality.referential_integrity_report(t.basics, t.ratings, t.principals, t.names)
