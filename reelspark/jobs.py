@@ -391,3 +391,8 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts of references between the tables that point nowhere."""
     t = Tables(spark, root)
     return quality.referential_integrity_report(t.basics, t.ratings, t.principals, t.names)
+
+
+def title_similarity_by_cast(spark: SparkSession, root: str) -> DataFrame:
+    """For every title, the five other titles sharing the most people with it."""
+    return nq.title_similarity_by_cast(Tables(spark, root).principals)
