@@ -1,9 +1,10 @@
 """Reusable joins, rankings, aggregations and graph iterations."""
 
-from reelspark.operators.joins import join_small
+from reelspark.operators.joins import join_left_defaults, join_small, self_pairs
 from reelspark.operators.ranking import (
-    best_per_group, ordered_list, sort_columns, top_k_global, top_k_per_group, value_mode,
+    best_other_in_group, best_per_group, ordered_list, sort_columns, top_k_global, top_k_per_group,
+    value_mode,
 )
 
-__all__ = ["join_small", "best_per_group", "ordered_list", "sort_columns", "top_k_global",
-           "top_k_per_group", "value_mode"]
+__all__ = ["join_left_defaults", "join_small", "self_pairs", "best_other_in_group", "best_per_group",
+           "ordered_list", "sort_columns", "top_k_global", "top_k_per_group", "value_mode"]

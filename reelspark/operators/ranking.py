@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelspark.operators.joins import join_small
+
 Order = Sequence[tuple[str, bool]]
 
 _NEGATABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -98,3 +100,25 @@ def top_k_global(df: DataFrame, order: Order, k: int, rank_col: str = "rank") ->
     w = Window.orderBy(*sort_columns(order))
     # The window sees at most k rows, so its single partition is harmless.
     return top.withColumn(rank_col, F.row_number().over(w))
+
+
+def best_other_in_group(df: DataFrame, keys: Sequence[str], order: Order, id_col: str,
+                        payload: Sequence[str], prefix: str = "best_") -> DataFrame:
+    """Give every row its group's first row by ``order``, and the first row the runner-up.
+
+    Only the top two rows per group are ranked (with the per-task window
+    limit) and joined back with a size-checked broadcast, so the rows are never
+    shuffled by the group key.  A group's only row gets nulls.  The added
+    columns are ``prefix + c`` for ``id_col`` and each ``payload`` column.
+    """
+    cols = [id_col, *[c for c in payload if c != id_col]]
+    ranked_cols = [c for c, _ in order if c not in cols and c not in keys]
+    leaders = top_k_per_group(df.select(*keys, *cols, *ranked_cols), keys, order, 2, rank_col="_rank")
+    pairs = leaders.groupBy(*keys).agg(
+        F.min_by(F.struct(*cols), "_rank").alias("_first"),
+        F.max_by(F.struct(*cols), "_rank").alias("_second"),
+        F.max("_rank").alias("_n"))
+    joined = join_small(df, pairs, list(keys), "left")
+    second = F.when(F.col("_n") >= 2, F.col("_second"))
+    pick = F.when(F.col("_first")[id_col] == F.col(id_col), second).otherwise(F.col("_first"))
+    return joined.select(*df.columns, *[pick[c].alias(prefix + c) for c in cols])

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions import first_element, genre_list
-from reelspark.operators.joins import join_small
-from reelspark.operators.ranking import best_per_group, ordered_list, top_k_per_group
+from reelspark.operators.joins import join_left_defaults
+from reelspark.operators.ranking import best_other_in_group, ordered_list, top_k_per_group
 from reelspark.schemas import CATALOGUE, YEARLY_SUMMARY, conform
 
 
@@ -25,16 +25,15 @@ def title_catalogue(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     both sides once on the id (ratings grow with the catalogue, so no broadcast
     is forced).
     """
-    rated = ratings.select("tconst", "averageRating", "numVotes")
-    merged = basics.join(rated, "tconst", "left")
+    rated = ratings.select("tconst", F.col("averageRating").cast("float").alias("averageRating"),
+                           "numVotes")
+    merged = join_left_defaults(basics, rated, "tconst", {"averageRating": 0.0, "numVotes": 0})
     out = merged.select(
         "tconst",
         F.array(F.struct(F.col("titleType").alias("type"), F.col("primaryTitle").alias("primary"),
                          F.col("originalTitle").alias("original"))).alias("titles"),
         "isAdult", "startYear", "endYear", "runtimeMinutes",
-        genre_list("genres").alias("genres"),
-        F.coalesce(F.col("averageRating").cast("float"), F.lit(0.0).cast("float")).alias("averageRating"),
-        F.coalesce(F.col("numVotes"), F.lit(0)).alias("numVotes"),
+        genre_list("genres").alias("genres"), "averageRating", "numVotes",
     )
     return conform(out, CATALOGUE)
 
@@ -89,18 +88,11 @@ def recommend_by_genre(catalogue: DataFrame) -> DataFrame:
     movies = catalogue_movies(catalogue).select(
         "tconst", "genre", F.col("primaryTitle").alias("title"),
         F.col("averageRating").cast("decimal(3,1)").alias("rating"))
-    order = [("rating", True), ("tconst", False)]
-    leaders = top_k_per_group(movies, ["genre"], order, 2)
-    pairs = leaders.groupBy("genre").agg(
-        F.min_by(F.struct("tconst", "title"), "rank").alias("_first"),
-        F.max_by(F.struct("tconst", "title"), "rank").alias("_second"),
-        F.max("rank").alias("_n"))
-    joined = join_small(movies, pairs, "genre", "left")
-    second = F.when(F.col("_n") >= 2, F.col("_second"))
-    pick = F.when(F.col("_first.tconst") == F.col("tconst"), second).otherwise(F.col("_first"))
-    return joined.select("tconst", "genre", "title", "rating",
-                         pick["tconst"].alias("recommended_tconst"),
-                         pick["title"].alias("recommended"))
+    recs = best_other_in_group(movies, ["genre"], [("rating", True), ("tconst", False)], "tconst",
+                               ["title"], prefix="_rec_")
+    return recs.select("tconst", "genre", "title", "rating",
+                       F.col("_rec_tconst").alias("recommended_tconst"),
+                       F.col("_rec_title").alias("recommended"))
 
 
 def recommendation_lines(recommendations: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from reelspark.functions import (
     genre_list, rating_tenths,
 )
 from reelspark.functions.text import normalised
-from reelspark.operators.joins import join_small
+from reelspark.operators.joins import join_small, self_pairs
 from reelspark.operators.ranking import ordered_list, top_k_global, top_k_per_group, value_mode
 from reelspark.schemas import ACTOR_PROFILE, conform
 
@@ -149,10 +149,9 @@ def collaborators(principals: DataFrame, subjects: DataFrame | None = None) -> D
 def collaboration_pairs(principals: DataFrame) -> DataFrame:
     """Every unordered pair of people sharing a title, with the number of shared titles."""
     cast = title_cast(principals).select("tconst", "nconst")
-    a, b = cast.alias("a"), cast.alias("b")
-    pairs = (a.join(b, "tconst").where(F.col("a.nconst") < F.col("b.nconst"))
-             .select(F.col("a.nconst").alias("person_a"), F.col("b.nconst").alias("person_b")))
-    return pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("shared_titles"))
+    pairs = self_pairs(cast, "tconst", "nconst", ordered=False)
+    return pairs.groupBy(F.col("left").alias("person_a"), F.col("right").alias("person_b")).agg(
+        F.count(F.lit(1)).alias("shared_titles"))
 
 
 def _both_directions(pairs: DataFrame) -> DataFrame:

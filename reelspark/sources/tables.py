@@ -57,6 +57,11 @@ class Tables:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
+    def register_views(self, names: tuple[str, ...] = tuple(INPUT_SCHEMAS)) -> None:
+        """Name the tables as temporary views so ``spark.sql`` can query them."""
+        for name in names:
+            read_table(self.spark, self.root, name).createOrReplaceTempView(name)
+
     @property
     def basics(self) -> DataFrame:
         return read_table(self.spark, self.root, "title_basics")
