@@ -158,7 +158,8 @@ def rating_change_history(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Restartable merges into stored tables.
 #
-# A store folder holds numbered snapshots ``state/v=N`` and a commit log
+# A store folder holds numbered snapshots ``state/v=N``, the invalid lines of
+# the files applied in version N under ``quarantine/v=N``, and a commit log
 # ``log/v=N`` listing the feed files applied in version N.  A version counts
 # only once its log entry exists, so a run stopped between the two writes is
 # simply redone (its snapshot folder is overwritten).  Files already in the
@@ -199,21 +200,32 @@ class FeedStore:
     def snapshot(self, v: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/state/v={v}")
 
-    def commit(self, v: int, state: DataFrame, files: DataFrame) -> DataFrame:
+    def commit(self, v: int, state: DataFrame, files: DataFrame,
+               rejects: DataFrame | None = None) -> DataFrame:
+        """Write version ``v``: its quarantined lines, its snapshot, then its log entry."""
+        if rejects is not None:
+            rejects.write.mode("overwrite").parquet(f"{self.root}/quarantine/v={v}")
         state.write.mode("overwrite").parquet(f"{self.root}/state/v={v}")
         files.withColumn("v", F.lit(v)).write.mode("overwrite").parquet(f"{self.root}/log/v={v}")
         return self.snapshot(v)
 
+    def quarantine(self) -> DataFrame:
+        """Invalid lines of every applied file, with their reason."""
+        return self.spark.read.parquet(f"{self.root}/quarantine")
 
-def _pending(store: FeedStore, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid lines of files not yet applied (one copy per line) and those files' deliveries."""
+
+def _pending(store: FeedStore, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines of files not yet applied: the valid ones (one copy per line), the rejects, and the deliveries."""
     classified = classify_lines(feed)
     fresh = classified.join(store.applied_files().select("file_name").distinct(), "file_name", "left_anti")
     files = fresh.select("file_name", "delivery_id").distinct()
+    rejects = (fresh.where(F.col("reason").isNotNull())
+               .dropDuplicates(["file_name", "line_no"])
+               .select("delivery_id", "file_name", "line_no", "line", "reason"))
     valid = (fresh.where(F.col("reason").isNull())
              .dropDuplicates(["file_name", "line_no"])
              .select("file_name", "business_date", "line_no", "tconst", "averageRating", "numVotes"))
-    return valid, files
+    return valid, rejects, files
 
 
 def _newer(new_date: Column, new_line: Column, old_date: Column, old_line: Column) -> Column:
@@ -238,7 +250,7 @@ def upsert_ratings(spark: SparkSession, ratings: DataFrame, feed: DataFrame, sto
         v = 0
         store.commit(v, base, spark.createDataFrame([], LOG_SCHEMA))
     current = store.snapshot(v)
-    valid, files = _pending(store, feed)
+    valid, rejects, files = _pending(store, feed)
     if files.isEmpty():
         return current.drop("src_line")
     latest = latest_feed_values(valid).alias("n")
@@ -250,7 +262,7 @@ def upsert_ratings(spark: SparkSession, ratings: DataFrame, feed: DataFrame, sto
         F.when(take, F.col("n.numVotes")).otherwise(F.col("o.numVotes")).alias("numVotes"),
         F.when(take, F.col("n.business_date")).otherwise(F.col("o.updated_on")).alias("updated_on"),
         F.when(take, F.col("n.line_no")).otherwise(F.col("o.src_line")).alias("src_line"))
-    return store.commit(v + 1, state, files).drop("src_line")
+    return store.commit(v + 1, state, files, rejects).drop("src_line")
 
 
 def refresh_catalogue(spark: SparkSession, catalogue: DataFrame, feed: DataFrame, store_dir: str) -> DataFrame:
@@ -268,7 +280,7 @@ def refresh_catalogue(spark: SparkSession, catalogue: DataFrame, feed: DataFrame
         v = 0
         store.commit(v, base, spark.createDataFrame([], LOG_SCHEMA))
     current = store.snapshot(v)
-    valid, files = _pending(store, feed)
+    valid, rejects, files = _pending(store, feed)
     if files.isEmpty():
         return current.select(*cols)
     latest = latest_feed_values(valid).alias("n")
@@ -282,7 +294,7 @@ def refresh_catalogue(spark: SparkSession, catalogue: DataFrame, feed: DataFrame
         *[replaced.get(c, F.col(f"o.{c}")).alias(c) for c in cols],
         F.when(take, F.col("n.business_date")).otherwise(F.col("o.fed_on")).alias("fed_on"),
         F.when(take, F.col("n.line_no")).otherwise(F.col("o.fed_line")).alias("fed_line"))
-    return store.commit(v + 1, state, files).select(*cols)
+    return store.commit(v + 1, state, files, rejects).select(*cols)
 
 
 # Reference SQL (DuckDB dialect, over the input tables as views).

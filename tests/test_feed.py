@@ -93,3 +93,18 @@ def test_catalogue_refresh_restart(spark, sf001):
     out = fq.refresh_catalogue(spark, base, everything, store)
     assert out.count() == t.basics.count()
     assert_same_rows(rows_of(out), expected)
+
+
+def test_merges_quarantine_each_applied_file_once(spark, sf001):
+    t = Tables(spark, sf001)
+    store = os.path.join(tempfile.mkdtemp(prefix="run-"), "ratings")
+    early, everything = _split_by_arrival(t.feed, 0.5)
+    fq.upsert_ratings(spark, t.ratings, early, store)
+    fq.upsert_ratings(spark, t.ratings, everything, store)
+    fq.upsert_ratings(spark, t.ratings, everything, store)
+    quarantined = fq.FeedStore(spark, store).quarantine()
+    per_file = {(r["file_name"], r["line_no"]): r["reason"] for r in rows_of(quarantined)}
+    expected = {(r["file_name"], r["line_no"]): r["reason"] for r in duck(sf001, fq.RATINGS_FEED_REJECTS_SQL)}
+    # Each file is applied once, from whichever delivery came first, so its bad lines appear once.
+    assert per_file == expected
+    assert quarantined.count() == len(per_file)
