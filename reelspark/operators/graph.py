@@ -18,12 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.session import checkpoint_root
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from reelspark.session import materialize as _checkpoint
 
 
 def bipartite_components(members: DataFrame, node: str = "node", hub: str = "hub",

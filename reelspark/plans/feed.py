@@ -244,14 +244,16 @@ def upsert_ratings(spark: SparkSession, ratings: DataFrame, feed: DataFrame, sto
     store = FeedStore(spark, store_dir)
     v = store.version()
     if v is None:
-        base = ratings.select("tconst", "averageRating", "numVotes",
-                              F.lit(None).cast("date").alias("updated_on"),
-                              F.lit(None).cast("int").alias("src_line"))
-        v = 0
-        store.commit(v, base, spark.createDataFrame([], LOG_SCHEMA))
-    current = store.snapshot(v)
+        # The first version starts from the given table; it is stored only with the first merge.
+        current, v = ratings.select("tconst", "averageRating", "numVotes",
+                                    F.lit(None).cast("date").alias("updated_on"),
+                                    F.lit(None).cast("int").alias("src_line")), 0
+    else:
+        current = store.snapshot(v)
     valid, rejects, files = _pending(store, feed)
     if files.isEmpty():
+        if store.version() is None:
+            current = store.commit(0, current, files)
         return current.drop("src_line")
     latest = latest_feed_values(valid).alias("n")
     merged = current.alias("o").join(latest, "tconst", "full_outer")
@@ -275,13 +277,14 @@ def refresh_catalogue(spark: SparkSession, catalogue: DataFrame, feed: DataFrame
     cols = [f.name for f in CATALOGUE.fields]
     v = store.version()
     if v is None:
-        base = catalogue.select(*cols, F.lit(None).cast("date").alias("fed_on"),
-                                F.lit(None).cast("int").alias("fed_line"))
-        v = 0
-        store.commit(v, base, spark.createDataFrame([], LOG_SCHEMA))
-    current = store.snapshot(v)
+        current, v = catalogue.select(*cols, F.lit(None).cast("date").alias("fed_on"),
+                                      F.lit(None).cast("int").alias("fed_line")), 0
+    else:
+        current = store.snapshot(v)
     valid, rejects, files = _pending(store, feed)
     if files.isEmpty():
+        if store.version() is None:
+            current = store.commit(0, current, files)
         return current.select(*cols)
     latest = latest_feed_values(valid).alias("n")
     merged = current.alias("o").join(latest, "tconst", "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/reelspark-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Cuts the lineage (a lost executor re-reads the files instead of
+    recomputing) and lets several consumers share one computation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
