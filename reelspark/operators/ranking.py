@@ -118,7 +118,13 @@ def best_other_in_group(df: DataFrame, keys: Sequence[str], order: Order, id_col
         F.min_by(F.struct(*cols), "_rank").alias("_first"),
         F.max_by(F.struct(*cols), "_rank").alias("_second"),
         F.max("_rank").alias("_n"))
-    joined = join_small(df, pairs, list(keys), "left")
+    # A missing group key is a group of its own, so the join is null-safe.
+    pairs = pairs.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_first", "_second", "_n")
+    cond = None
+    for i, k in enumerate(keys):
+        part = df[k].eqNullSafe(pairs[f"_key{i}"])
+        cond = part if cond is None else cond & part
+    joined = join_small(df, pairs, cond, "left")
     second = F.when(F.col("_n") >= 2, F.col("_second"))
     pick = F.when(F.col("_first")[id_col] == F.col(id_col), second).otherwise(F.col("_first"))
     return joined.select(*df.columns, *[pick[c].alias(prefix + c) for c in cols])
