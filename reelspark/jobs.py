@@ -20,7 +20,7 @@ from reelspark.plans import catalogue as cat
 from reelspark.plans import feed as fq
 from reelspark.plans import network as nq
 from reelspark.plans import people as pq
-from reelspark.plans import pipelines as pl
+from reelspark.plans import runs as pl
 from reelspark.plans import prediction
 from reelspark.plans import quality
 from reelspark.plans import titles as tq

@@ -1,6 +1,6 @@
 """Session settings and the shared work folder.
 
-Jobs that store intermediate or final tables (the batch pipelines, feed
+Jobs that store intermediate or final tables (the batch runs, feed
 upserts, graph iterations, streaming checkpoints) write below the folder the
 cluster names in ``spark.checkpoint.dir``.  That folder must be on shared
 storage, so the library reads it from the session and never falls back to a

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelspark.plans import catalogue as cat
 from reelspark.plans import people as pq
-from reelspark.plans import pipelines as pl
+from reelspark.plans import runs as pl
 from reelspark.plans import titles as tq
 from reelspark.schemas import TITLE_BASICS
 from reelspark.sources import Tables, read_tsv, write_tsv
