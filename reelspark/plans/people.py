@@ -545,3 +545,14 @@ FROM c JOIN title_basics b ON b.tconst = c.tconst
 LEFT JOIN title_ratings r ON r.tconst = c.tconst
 GROUP BY c.nconst
 """
+
+ACTOR_PROFILES_SQL = f"""
+WITH careers AS ({ACTOR_CAREERS_SQL}),
+hits AS ({ACTOR_HITS_SQL}),
+friends AS ({COLLABORATORS_SQL}),
+gen AS ({GENERATION_TOP_ACTORS_SQL})
+SELECT c.nconst, c.primaryName, c.n_titles, c.first, c.last, c.averageRating, c.age,
+       coalesce(g.generation, CAST([] AS VARCHAR[])) AS generation, h.hits, f.friends
+FROM careers c JOIN hits h ON h.nconst = c.nconst JOIN friends f ON f.nconst = c.nconst
+LEFT JOIN gen g ON g.decade IS NOT DISTINCT FROM c.decade
+"""

@@ -127,3 +127,9 @@ def test_actor_profiles_consistent(spark, sf001):
         assert (p["n_titles"], p["first"], p["last"], p["age"]) == (c["n_titles"], c["first"], c["last"], c["age"])
         assert p["hits"] == hits[k] and p["friends"] == friends[k]
         assert p["generation"] == gen.get(c["decade"], [])
+
+
+def test_actor_profiles_match_sql(spark, sf001):
+    t = Tables(spark, sf001)
+    out = pq.actor_profiles(t.basics, t.ratings, t.principals, t.names)
+    assert_same_rows(rows_of(out), duck(sf001, pq.ACTOR_PROFILES_SQL))

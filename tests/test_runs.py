@@ -141,3 +141,14 @@ def test_staged_profiles_match_direct(spark, sf001):
     direct = pq.actor_profiles(t.basics, t.ratings, t.principals, t.names, as_of_year=2021)
     assert_same_rows(rows_of(staged), rows_of(direct))
     assert staged.where(F.size("generation") == 0).count() == 0
+
+
+def test_run_counts_match_sql(spark, sf001):
+    t = Tables(spark, sf001)
+    base = _scratch()
+    batch = pl.catalogue_batch_run(spark, t.basics, t.ratings, f"{base}/c", f"{base}/y", f"{base}/r")
+    assert_same_rows(rows_of(batch), duck(sf001, pl.CATALOGUE_BATCH_RUN_SQL))
+    staged = pl.stage_datasets(spark, t.basics, t.ratings, t.principals, t.names, f"{base}/s")
+    assert_same_rows(rows_of(staged), duck(sf001, pl.STAGE_DATASETS_SQL))
+    board = pl.staged_leaderboards(spark, f"{base}/s")
+    assert_same_rows(rows_of(board), duck(sf001, pl.STAGED_LEADERBOARDS_RUN_SQL))
