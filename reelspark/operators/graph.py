@@ -21,6 +21,19 @@ from pyspark.sql import functions as F
 from reelspark.session import materialize as _checkpoint
 
 
+def _edges_by_hub(members: DataFrame, node: str, hub: str) -> DataFrame:
+    """Distinct (node, hub) memberships, stored hash-partitioned by hub.
+
+    Hub groups are small (a title's cast), so this partitioning has no hot
+    partition, and every join on the hub in the loop reuses it instead of
+    shuffling the memberships again.  Joins on the node, whose groups can be
+    huge, keep their shuffle so adaptive execution can split a hot node.
+    """
+    return _checkpoint(members.select(F.col(node).alias("n"), F.col(hub).alias("h"))
+                       .where(F.col("n").isNotNull() & F.col("h").isNotNull())
+                       .distinct().repartition("h"))
+
+
 def bipartite_components(members: DataFrame, node: str = "node", hub: str = "hub",
                          max_iter: int = 1000) -> DataFrame:
     """Connected components of nodes linked through shared hubs.
@@ -29,8 +42,7 @@ def bipartite_components(members: DataFrame, node: str = "node", hub: str = "hub
     of the component.  Labels spread by alternating min-aggregations
     node -> hub -> node until no label changes.
     """
-    edges = _checkpoint(members.select(F.col(node).alias("n"), F.col(hub).alias("h"))
-                        .where(F.col("n").isNotNull() & F.col("h").isNotNull()).distinct())
+    edges = _edges_by_hub(members, node, hub)
     labels = _checkpoint(edges.select("n").distinct().withColumn("label", F.col("n")))
     for _ in range(max_iter):
         hub_label = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
@@ -54,8 +66,7 @@ def bipartite_distances(members: DataFrame, source: str, node: str = "node", hub
     every reachable node, 0 for the source.  Each round expands only the
     newest frontier and skips hubs already used.
     """
-    edges = _checkpoint(members.select(F.col(node).alias("n"), F.col(hub).alias("h"))
-                        .where(F.col("n").isNotNull() & F.col("h").isNotNull()).distinct())
+    edges = _edges_by_hub(members, node, hub)
     spark: SparkSession = members.sparkSession
     visited = _checkpoint(spark.createDataFrame([(source, 0)], "n string, d int")
                           .join(edges.select("n").distinct(), "n"))
