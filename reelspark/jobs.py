@@ -224,6 +224,10 @@ def collaborators(spark: SparkSession, root: str) -> DataFrame:
     return pq.collaborators(Tables(spark, root).principals)
 
 
+def collaborator_weights(spark: SparkSession, root: str) -> DataFrame:
+    return pq.collaborator_weights(Tables(spark, root).principals)
+
+
 def collaboration_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pq.collaboration_pairs(Tables(spark, root).principals)
 

@@ -146,6 +146,22 @@ def collaborators(principals: DataFrame, subjects: DataFrame | None = None) -> D
     return pairs.groupBy("nconst").agg(friends.alias("friends"))
 
 
+def collaborator_weights(principals: DataFrame) -> DataFrame:
+    """The long form of :func:`collaborators`: one row per person and friend.
+
+    ``n_pairs`` is how many times the friend appears in the person's list (the
+    number of pairs of their credits on shared titles).  Unlike the list form,
+    no row grows with a person's filmography, so it suits people whose lists
+    would not fit in one row.
+    """
+    cast = title_cast(principals)
+    x, y = cast.alias("x"), cast.alias("y")
+    pairs = (x.join(y, "tconst").where(F.col("x.nconst") != F.col("y.nconst"))
+             .select(F.col("y.nconst").alias("nconst"), F.col("x.nconst").alias("friend"),
+                     (F.col("x.w") * F.col("y.w")).alias("n")))
+    return pairs.groupBy("nconst", "friend").agg(F.sum("n").alias("n_pairs"))
+
+
 def collaboration_pairs(principals: DataFrame) -> DataFrame:
     """Every unordered pair of people sharing a title, with the number of shared titles."""
     cast = title_cast(principals).select("tconst", "nconst")
@@ -556,3 +572,10 @@ SELECT c.nconst, c.primaryName, c.n_titles, c.first, c.last, c.averageRating, c.
 FROM careers c JOIN hits h ON h.nconst = c.nconst JOIN friends f ON f.nconst = c.nconst
 LEFT JOIN gen g ON g.decade IS NOT DISTINCT FROM c.decade
 """
+
+COLLABORATOR_WEIGHTS_SQL = r"""
+WITH c AS (SELECT tconst, nconst FROM title_principals WHERE nconst IS NOT NULL)
+SELECT y.nconst, x.nconst AS friend, count(*) AS n_pairs
+FROM c x JOIN c y ON x.tconst = y.tconst AND x.nconst <> y.nconst
+GROUP BY y.nconst, x.nconst
+"""

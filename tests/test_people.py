@@ -19,6 +19,7 @@ CASES = {
     "generation_top_actors": (("ratings", "principals", "names"), pq.GENERATION_TOP_ACTORS_SQL),
     "collaborators": (("principals",), pq.COLLABORATORS_SQL),
     "collaboration_pairs": (("principals",), pq.COLLABORATION_PAIRS_SQL),
+    "collaborator_weights": (("principals",), pq.COLLABORATOR_WEIGHTS_SQL),
     "collaborator_sets": (("principals",), pq.COLLABORATOR_SETS_SQL),
     "top_collaborators": (("principals",), pq.TOP_COLLABORATORS_SQL),
     "director_actor_pairs": (("principals",), pq.DIRECTOR_ACTOR_PAIRS_SQL),
