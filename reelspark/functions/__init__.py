@@ -2,11 +2,11 @@
 
 from reelspark.functions.columns import (
     ACTING_CATEGORIES, ACTOR_PROFESSIONS, NULL_TOKEN, age_years, comma_list, decade,
-    decimal_mean, exact_mean, feed_date, first_element, genre_list, rating_tenths,
+    decimal_mean, exact_mean, feed_date, first_element, genre_list, rating_tenths, utc_date,
 )
 
 __all__ = [
     "ACTING_CATEGORIES", "ACTOR_PROFESSIONS", "NULL_TOKEN", "age_years", "comma_list",
     "decade", "decimal_mean", "exact_mean", "feed_date", "first_element", "genre_list",
-    "rating_tenths",
+    "rating_tenths", "utc_date",
 ]

@@ -69,3 +69,8 @@ def decimal_mean(value: str | Column) -> Column:
 def feed_date(file_name: str | Column) -> Column:
     """The business date in a ``title.ratings.YYYY-MM-DD.NNN.tsv`` file name."""
     return F.to_date(F.regexp_extract(col(file_name), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), col(ts)))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from reelspark.functions import feed_date
+from reelspark.functions import feed_date, utc_date
 from reelspark.operators.ranking import top_k_per_group
 from reelspark.schemas import CATALOGUE
 
@@ -118,7 +118,7 @@ def feed_delivery_audit(feed: DataFrame) -> DataFrame:
                     "first_received", "lines", (F.col("_rows") - F.col("lines")).alias("repeated_rows"),
                     F.coalesce("invalid_lines", F.lit(0)).cast("long").alias("invalid_lines"),
                     (F.row_number().over(w) > 1).alias("redelivery"),
-                    F.datediff(F.to_date("first_received"), feed_date("file_name")).cast("int")
+                    F.datediff(utc_date("first_received"), feed_date("file_name")).cast("int")
                     .alias("days_late")))
 
 
