@@ -5,10 +5,11 @@ Credits are the largest table and one person can hold a tenth of them, so:
 * per-person totals are aggregates with map-side combining;
 * per-person and per-cohort rankings use the window-with-limit operator, which
   forwards at most ``k`` rows per group from each task;
-* collaboration pairs are formed by a self-join on the title id, whose groups
-  (cast sizes) are small, after first collapsing a person's several credits on
-  one title into a weight; the credits are hash-partitioned on ``tconst`` once
-  and both the collapse and the self-join reuse that partitioning.
+* collaborator lists attach each title's (small) cast list to its credit rows
+  and concatenate per person, so no pair rows are formed; pair counts, where
+  the answer itself is pairs, self-join on the title id, whose groups are cast
+  sizes, after collapsing a person's several credits on one title into a
+  weight; credits are hash-partitioned on ``tconst`` once and reused.
 """
 
 from __future__ import annotations
@@ -125,25 +126,33 @@ def generation_top_actors(ratings: DataFrame, principals: DataFrame, names: Data
     return ordered_list(top, ["decade"], "rank", "nconst", "generation")
 
 
+def _others_per_credit(principals: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
+    """Every credit row with the rest of its title's cast: ``(nconst, others)``.
+
+    A person with ``w`` credit rows on a title gets ``w`` copies, and a
+    colleague with ``v`` rows appears ``v`` times in each, so concatenating a
+    person's lists gives each colleague once per pair of credits.  No pair
+    rows are ever formed: the pairs live only inside the lists.
+    """
+    credits = person_credits(principals).repartition("tconst")
+    casts = credits.groupBy("tconst").agg(F.collect_list("nconst").alias("cast"))
+    if subjects is not None:
+        credits = credits.join(subjects.select("nconst").distinct(), "nconst", "left_semi")
+    return credits.join(casts, "tconst").select(
+        "nconst", F.filter("cast", lambda x: x != F.col("nconst")).alias("others"))
+
+
 def collaborators(principals: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
     """For every person, everyone else credited on the same titles, once per pair of credits.
 
-    A pair of people on one title contributes ``w_a * w_b`` entries (their
-    credit-row counts there), so the self-join runs on collapsed (title,
-    person) rows and each list is expanded from (friend, count) items after
-    sorting by id.  With ``subjects`` (a DataFrame with ``nconst``) only those
-    people get a list, and the other side is cut before the self-join.
+    Each credit row carries the rest of its title's cast; a person's lists are
+    concatenated and sorted by id.  With ``subjects`` (a DataFrame with
+    ``nconst``) only those people get a list.  People with no colleague on any
+    title have no row.
     """
-    cast = title_cast(principals)
-    subject_side = cast if subjects is None else cast.join(
-        subjects.select("nconst").distinct(), "nconst", "left_semi")
-    x, y = cast.alias("x"), subject_side.alias("y")
-    pairs = (x.join(y, "tconst").where(F.col("x.nconst") != F.col("y.nconst"))
-             .select(F.col("y.nconst").alias("nconst"), F.col("x.nconst").alias("friend"),
-                     (F.col("x.w") * F.col("y.w")).alias("n")))
-    items = F.array_sort(F.collect_list(F.struct("friend", "n")))
-    friends = F.flatten(F.transform(items, lambda e: F.array_repeat(e["friend"], e["n"].cast("int"))))
-    return pairs.groupBy("nconst").agg(friends.alias("friends"))
+    rows = _others_per_credit(principals, subjects)
+    friends = F.array_sort(F.flatten(F.collect_list("others")))
+    return rows.groupBy("nconst").agg(friends.alias("friends")).where(F.size("friends") > 0)
 
 
 def collaborator_weights(principals: DataFrame) -> DataFrame:
@@ -179,9 +188,10 @@ def _both_directions(pairs: DataFrame) -> DataFrame:
 
 def collaborator_sets(principals: DataFrame) -> DataFrame:
     """For every person, the sorted set of people sharing at least one title with them."""
-    both = _both_directions(collaboration_pairs(principals))
-    return both.groupBy("nconst").agg(F.count(F.lit(1)).alias("n_collaborators"),
-                                      F.array_sort(F.collect_list("other")).alias("collaborators"))
+    rows = _others_per_credit(principals)
+    others = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array_distinct("others")))))
+    sets = rows.groupBy("nconst").agg(others.alias("collaborators")).where(F.size("collaborators") > 0)
+    return sets.select("nconst", F.size("collaborators").cast("long").alias("n_collaborators"), "collaborators")
 
 
 def top_collaborators(principals: DataFrame, k: int = 5) -> DataFrame:
