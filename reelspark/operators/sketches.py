@@ -1,0 +1,55 @@
+"""Frequent items in one pass with bounded memory (mergeable Misra-Gries summaries).
+
+A summary of at most ``m`` counters undercounts every item by at most
+``n / (m + 1)`` for ``n`` rows, and never overcounts.  Each task folds its
+rows, one Arrow batch at a time, into such a summary (``mapInPandas``; the
+batch is counted with pandas, so there is no per-row Python), and emits at
+most ``m`` rows.  The task summaries are then merged with Spark: counts are
+summed per item and the ``(m + 1)``-th largest sum is subtracted from all,
+which keeps the same error bound for the whole input.  Memory per task is
+``m`` counters plus one batch, whatever the data size or skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, m: int) -> pd.Series:
+    """Keep at most ``m`` counters: subtract the (m+1)-th largest count and drop the rest."""
+    if len(counts) <= m:
+        return counts
+    cut = counts.nlargest(m + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _summaries(column: str, m: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].dropna().value_counts()
+            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), m)
+        yield pd.DataFrame({"item": summary.index.astype(str), "n": summary.values.astype("int64")})
+    return fold
+
+
+def frequent_items(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
+    """Items of ``column`` with estimated counts: ``(item, n)``, at most ``counters`` rows.
+
+    Every estimate is at most the true count and at least the true count
+    minus ``rows / (counters + 1)``; every item more frequent than that bound
+    is present.  Nulls are ignored.
+    """
+    partial = df.select(column).mapInPandas(_summaries(column, counters), "item string, n long")
+    summed = partial.groupBy("item").agg(F.sum("n").alias("n"))
+    # The (m+1)-th largest merged count, from a per-task heap of m+1 rows; one number
+    # reaches the driver.
+    top = summed.orderBy(F.col("n").desc()).limit(counters + 1).agg(
+        F.min("n").alias("low"), F.count(F.lit(1)).alias("size")).first()
+    cut = int(top["low"]) if top is not None and top["size"] > counters else 0
+    return summed.where(F.col("n") > cut).select("item", (F.col("n") - F.lit(cut)).alias("n"))

@@ -24,6 +24,7 @@ from reelspark.functions import (
 from reelspark.functions.text import normalised
 from reelspark.operators.joins import join_small, self_pairs
 from reelspark.operators.ranking import ordered_list, top_k_global, top_k_per_group, value_mode
+from reelspark.operators.sketches import frequent_items
 from reelspark.schemas import ACTOR_PROFILE, conform
 
 # Sketch size for distinct-collaborator estimates: 2^14 registers, a relative
@@ -345,17 +346,18 @@ def approx_distinct_collaborators(principals: DataFrame, lg_k: int = HLL_LG_K) -
         .alias("n_collaborators_approx"))
 
 
-def approx_top_people_by_credits(principals: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` people with the most credit rows, from a distributed exact count.
+def approx_top_people_by_credits(principals: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
+    """Estimated credit counts of the ``k`` most credited people, in one pass with bounded memory.
 
-    The per-person count is a hash aggregate with map-side combining and
-    spilling, so every task's memory stays bounded; the leaders are then taken
-    with a per-task heap of ``k`` rows.  The counts are exact.
+    Uses mergeable frequent-item summaries of ``counters`` counters per task:
+    each estimate is below the true count by at most ``rows / (counters + 1)``
+    (0.05% of the credits with the default), so every person far enough above
+    the ``k``-th count is listed.
     """
-    counts = person_credits(principals).groupBy("nconst").agg(
-        F.count(F.lit(1)).alias("n_credits_approx"))
-    return top_k_global(counts, [("n_credits_approx", True), ("nconst", False)], k) \
-        .select("nconst", "n_credits_approx")
+    credits = person_credits(principals)
+    items = frequent_items(credits, "nconst", counters)
+    top = top_k_global(items, [("n", True), ("item", False)], k)
+    return top.select(F.col("item").alias("nconst"), F.col("n").alias("n_credits_approx"))
 
 
 def actor_profiles(basics: DataFrame, ratings: DataFrame, principals: DataFrame, names: DataFrame,
