@@ -70,9 +70,13 @@ def classify_lines(feed: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(valid, votes.cast("int")).alias("numVotes"))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """The valid data lines as typed rows, one per line per delivery."""
-    return classify_lines(feed).where(F.col("reason").isNull()).select(
+def parse_feed(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The valid data lines as typed rows, one per line per delivery.
+
+    Aggregates that pick one line by date and line number are unaffected by
+    exact copies, and pass ``dedupe=False`` to skip the de-duplicating shuffle.
+    """
+    return classify_lines(feed, dedupe).where(F.col("reason").isNull()).select(
         "delivery_id", "file_name", "business_date", "line_no", "tconst", "averageRating",
         "numVotes", "received_at")
 
@@ -130,7 +134,7 @@ def daily_vote_movers(ratings: DataFrame, feed: DataFrame, k: int = 10) -> DataF
     appears on at most one line per day here, so the per-title window is
     bounded by the number of feed days.
     """
-    days = daily_values(parse_feed(feed))
+    days = daily_values(parse_feed(feed, dedupe=False))
     w = Window.partitionBy("tconst").orderBy("business_date")
     with_prev = days.withColumn("_prev", F.lag("numVotes").over(w))
     joined = with_prev.join(ratings.select("tconst", F.col("numVotes").alias("_base")), "tconst", "left")
@@ -144,7 +148,7 @@ def daily_vote_movers(ratings: DataFrame, feed: DataFrame, k: int = 10) -> DataF
 
 def rating_change_history(feed: DataFrame) -> DataFrame:
     """Per title, how its delivered rating moved over the feed period."""
-    days = daily_values(parse_feed(feed))
+    days = daily_values(parse_feed(feed, dedupe=False))
     return days.groupBy("tconst").agg(
         F.count(F.lit(1)).alias("days"),
         F.min_by("averageRating", "business_date").alias("first_rating"),
@@ -216,7 +220,8 @@ class FeedStore:
 
 def _pending(store: FeedStore, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Lines of files not yet applied: the valid ones (one copy per line), the rejects, and the deliveries."""
-    classified = classify_lines(feed)
+    # Copies are removed per (file, line) below, so the per-delivery pass is not needed.
+    classified = classify_lines(feed, dedupe=False)
     fresh = classified.join(store.applied_files().select("file_name").distinct(), "file_name", "left_anti")
     files = fresh.select("file_name", "delivery_id").distinct()
     rejects = (fresh.where(F.col("reason").isNotNull())
