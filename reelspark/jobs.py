@@ -228,6 +228,10 @@ def collaborator_weights(spark: SparkSession, root: str) -> DataFrame:
     return pq.collaborator_weights(Tables(spark, root).principals)
 
 
+def collaborator_counts(spark: SparkSession, root: str) -> DataFrame:
+    return pq.collaborator_counts(Tables(spark, root).principals)
+
+
 def collaboration_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pq.collaboration_pairs(Tables(spark, root).principals)
 

@@ -172,6 +172,21 @@ def collaborator_weights(principals: DataFrame) -> DataFrame:
     return pairs.groupBy("nconst", "friend").agg(F.sum("n").alias("n_pairs"))
 
 
+def collaborator_counts(principals: DataFrame) -> DataFrame:
+    """Per person with a collaborator: credit pairs and distinct collaborators, without lists.
+
+    ``n_credit_pairs`` is the length the person's collaborator list would have
+    (a sum of cast-list sizes per credit row); ``n_collaborators`` counts the
+    distinct people in it (from the distinct pairs).  No row grows with a
+    filmography, so this stays bounded for the most credited person too.
+    """
+    sizes = _others_per_credit(principals).groupBy("nconst").agg(
+        F.sum(F.size("others")).cast("long").alias("n_credit_pairs"))
+    both = _both_directions(collaboration_pairs(principals))
+    distinct = both.groupBy("nconst").agg(F.count(F.lit(1)).alias("n_collaborators"))
+    return sizes.join(distinct, "nconst").select("nconst", "n_credit_pairs", "n_collaborators")
+
+
 def collaboration_pairs(principals: DataFrame) -> DataFrame:
     """Every unordered pair of people sharing a title, with the number of shared titles."""
     cast = title_cast(principals).select("tconst", "nconst")
@@ -591,3 +606,10 @@ SELECT y.nconst, x.nconst AS friend, count(*) AS n_pairs
 FROM c x JOIN c y ON x.tconst = y.tconst AND x.nconst <> y.nconst
 GROUP BY y.nconst, x.nconst
 """
+
+COLLABORATOR_COUNTS_SQL = r"""
+WITH c AS (SELECT tconst, nconst FROM title_principals WHERE nconst IS NOT NULL)
+SELECT y.nconst, count(*) AS n_credit_pairs, count(DISTINCT x.nconst) AS n_collaborators
+FROM c x JOIN c y ON x.tconst = y.tconst AND x.nconst <> y.nconst
+GROUP BY y.nconst
+"""

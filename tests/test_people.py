@@ -20,6 +20,7 @@ CASES = {
     "collaborators": (("principals",), pq.COLLABORATORS_SQL),
     "collaboration_pairs": (("principals",), pq.COLLABORATION_PAIRS_SQL),
     "collaborator_weights": (("principals",), pq.COLLABORATOR_WEIGHTS_SQL),
+    "collaborator_counts": (("principals",), pq.COLLABORATOR_COUNTS_SQL),
     "collaborator_sets": (("principals",), pq.COLLABORATOR_SETS_SQL),
     "top_collaborators": (("principals",), pq.TOP_COLLABORATORS_SQL),
     "director_actor_pairs": (("principals",), pq.DIRECTOR_ACTOR_PAIRS_SQL),
@@ -47,7 +48,7 @@ def test_matches_sql(spark, sf001, name):
     assert_same_rows(rows_of(_run(spark, sf001, name)), duck(sf001, CASES[name][1]))
 
 
-@pytest.mark.parametrize("name", ["collaborators", "credit_dedup", "title_cast_lists", "actor_hits",
+@pytest.mark.parametrize("name", ["collaborators", "collaborator_counts", "credit_dedup", "title_cast_lists", "actor_hits",
                                   "known_for_without_credit", "person_filmography"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     # The odd tables hold nulls, repeated rows and repeated keys.
