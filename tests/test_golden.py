@@ -135,3 +135,37 @@ def test_lone_movie_and_empty_inputs(spark, t):
     assert [(r["title"], r["recommended_tconst"]) for r in recs] == [("Undated", None)]
     empty = spark.createDataFrame([], TITLE_BASICS)
     assert cat.movies_by_year(cat.title_catalogue(empty, t.ratings)).count() == 0
+
+
+def _write_dump(folder, stem, header, rows):
+    import gzip
+    import os
+    with gzip.open(os.path.join(folder, f"{stem}.tsv.gz"), "wt", encoding="utf-8") as f:
+        f.write("\t".join(header) + "\n")
+        for r in rows:
+            f.write("\t".join("\\N" if v is None else str(v) for v in r) + "\n")
+
+
+def test_jobs_read_raw_dump_files(spark):
+    import tempfile
+    from reelspark import jobs
+    folder = tempfile.mkdtemp(prefix="run-")
+    _write_dump(folder, "title.basics", TITLE_BASICS.fieldNames(), BASICS)
+    _write_dump(folder, "title.ratings", TITLE_RATINGS.fieldNames(), RATINGS)
+    _write_dump(folder, "title.principals", TITLE_PRINCIPALS.fieldNames(), PRINCIPALS)
+    _write_dump(folder, "name.basics", NAME_BASICS.fieldNames(), NAMES)
+    rows = {r["year"]: r for r in rows_of(jobs.movies_by_year(spark, folder))}
+    assert rows["1994"]["bestMovies"] == [{"movie": "Lanterna", "votes": 900}]
+    people = {r["nconst"]: r["n_credits"] for r in rows_of(jobs.most_credited_people(spark, folder))}
+    assert people == {"n1": 4, "n2": 3, "n3": 2, "n4": 1, "n5": 1, "n6": 1}
+
+
+def test_malformed_dump_row_fails(spark):
+    import tempfile
+    from reelspark import jobs
+    folder = tempfile.mkdtemp(prefix="run-")
+    # A made-up row with a text value in the integer isAdult field.
+    _write_dump(folder, "title.basics", TITLE_BASICS.fieldNames(), BASICS + [("t10", "movie", "X", "Y", "no", 2000, N, N, "Drama")])
+    _write_dump(folder, "title.ratings", TITLE_RATINGS.fieldNames(), RATINGS)
+    with pytest.raises(Exception, match="malformed"):
+        jobs.title_catalogue(spark, folder)
