@@ -23,7 +23,8 @@ replayed after a failure is never counted twice.
 * ``feed_daily_volume`` and ``feed_quality`` compose ``distinct_counts``.
 
 On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
-RocksDB provider so de-duplication state lives on local disk, not the heap.
+RocksDB provider so de-duplication state lives on local disk, not the heap,
+and give the reports a ``horizon`` to bound that state.
 """
 
 from __future__ import annotations
@@ -87,13 +88,21 @@ def read_latest_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def distinct_counts(rows: DataFrame, identity: Sequence[str], report_keys: Sequence[str],
                     checkpoint_dir: str, output_dir: str, available_now: bool = True,
-                    timeout_s: float | None = None) -> None:
+                    timeout_s: float | None = None, horizon: str | None = None) -> None:
     """Count distinct ``identity`` values per ``report_keys``, exactly once, as a stream.
 
     ``report_keys`` must be determined by ``identity`` (so every copy of an
-    identity reports to the same key).
+    identity reports to the same key).  Without ``horizon`` every identity
+    seen is kept in state.  With a ``horizon`` such as ``"30 days"``, state is
+    bounded by a watermark on ``received_at``: an identity is forgotten once
+    arrivals have moved that far past its first arrival, so copies arriving
+    later than that would count again.  Late files are not affected: their
+    lines carry their own, recent arrival times.
     """
-    fresh = rows.dropDuplicates(list(identity))
+    if horizon is None:
+        fresh = rows.dropDuplicates(list(identity))
+    else:
+        fresh = rows.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(list(identity))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*report_keys).agg(F.count(F.lit(1)).alias("n"))
@@ -111,7 +120,7 @@ def read_counts(spark: SparkSession, output_dir: str, report_keys: Sequence[str]
 
 
 def feed_daily_volume(spark: SparkSession, landing_dir: str, work_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, horizon: str | None = None) -> DataFrame:
     """Per business day: distinct valid lines (``updates``) and distinct titles.
 
     Two de-duplicating streams over the landing folder: valid lines by
@@ -119,12 +128,13 @@ def feed_daily_volume(spark: SparkSession, landing_dir: str, work_dir: str,
     """
     valid = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger), dedupe=False) \
         .where(F.col("reason").isNull())
-    distinct_counts(valid.select("file_name", "line_no", "business_date"), ["file_name", "line_no"],
-                    ["business_date"], f"{work_dir}/cp_updates", f"{work_dir}/updates")
+    distinct_counts(valid.select("file_name", "line_no", "business_date", "received_at"),
+                    ["file_name", "line_no"], ["business_date"], f"{work_dir}/cp_updates",
+                    f"{work_dir}/updates", horizon=horizon)
     valid = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger), dedupe=False) \
         .where(F.col("reason").isNull())
-    distinct_counts(valid.select("business_date", "tconst"), ["business_date", "tconst"],
-                    ["business_date"], f"{work_dir}/cp_titles", f"{work_dir}/titles")
+    distinct_counts(valid.select("business_date", "tconst", "received_at"), ["business_date", "tconst"],
+                    ["business_date"], f"{work_dir}/cp_titles", f"{work_dir}/titles", horizon=horizon)
     updates = read_counts(spark, f"{work_dir}/updates", ["business_date"]).withColumnRenamed("n", "updates")
     titles = read_counts(spark, f"{work_dir}/titles", ["business_date"]).withColumnRenamed("n", "titles")
     return updates.join(titles, "business_date").select(
@@ -132,15 +142,16 @@ def feed_daily_volume(spark: SparkSession, landing_dir: str, work_dir: str,
 
 
 def feed_quality(spark: SparkSession, landing_dir: str, work_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, horizon: str | None = None) -> DataFrame:
     """Per delivered file: distinct valid and invalid data lines, and distinct deliveries."""
     data = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger), dedupe=False) \
-        .select("file_name", "line_no", F.col("reason").isNull().alias("valid"))
+        .select("file_name", "line_no", F.col("reason").isNull().alias("valid"), "received_at")
     distinct_counts(data, ["file_name", "line_no"], ["file_name", "valid"],
-                    f"{work_dir}/cp_lines", f"{work_dir}/lines")
-    raw = feed_stream(spark, landing_dir, max_files_per_trigger).select("file_name", "delivery_id")
+                    f"{work_dir}/cp_lines", f"{work_dir}/lines", horizon=horizon)
+    raw = feed_stream(spark, landing_dir, max_files_per_trigger).select("file_name", "delivery_id",
+                                                                        "received_at")
     distinct_counts(raw, ["file_name", "delivery_id"], ["file_name"],
-                    f"{work_dir}/cp_deliveries", f"{work_dir}/deliveries")
+                    f"{work_dir}/cp_deliveries", f"{work_dir}/deliveries", horizon=horizon)
     lines = read_counts(spark, f"{work_dir}/lines", ["file_name", "valid"]).groupBy("file_name").agg(
         F.sum(F.when(F.col("valid"), F.col("n")).otherwise(0)).cast("long").alias("valid_lines"),
         F.sum(F.when(~F.col("valid"), F.col("n")).otherwise(0)).cast("long").alias("invalid_lines"))

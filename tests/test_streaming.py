@@ -71,3 +71,17 @@ def test_distinct_counts_resume_without_double_counting(spark):
     quality = fs.feed_quality(spark, pattern, f"{work}/quality")
     got = {r["file_name"][14:24]: (r["valid_lines"], r["invalid_lines"], r["deliveries"]) for r in rows_of(quality)}
     assert got == {"2026-01-01": (3, 0, 2), "2026-01-03": (2, 1, 1), "2026-01-02": (3, 0, 1)}
+
+
+def test_bounded_state_gives_the_same_counts(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    pattern = os.path.join(landing, "arrival-*")
+    for i, rows in enumerate((DAY1, DAY3, DAY2_LATE, DAY1_AGAIN)):
+        _land(spark, landing, i, rows)
+    volume = fs.feed_daily_volume(spark, pattern, f"{work}/volume", horizon="30 days")
+    assert {(r["business_date"].day, r["updates"], r["titles"]) for r in rows_of(volume)} == {
+        (1, 3, 2), (2, 3, 2), (3, 2, 2)}
+    quality = fs.feed_quality(spark, pattern, f"{work}/quality", horizon="30 days")
+    got = {r["file_name"][14:24]: (r["valid_lines"], r["invalid_lines"], r["deliveries"]) for r in rows_of(quality)}
+    assert got == {"2026-01-01": (3, 0, 2), "2026-01-03": (2, 1, 1), "2026-01-02": (3, 0, 1)}
