@@ -1,30 +1,37 @@
-"""Command line: ``python -m reelspark <job> <tables_dir> [<output_dir>]``.
+"""Command line: ``python -m reelspark [--checkpoint-dir DIR] <job> <tables_dir> [<output_dir>]``.
 
 Runs one job from :mod:`reelspark.jobs` and shows its first rows, or writes
-the result as Parquet when an output folder is given.  The session's
-``spark.checkpoint.dir`` must name a shared folder (pass it with
-``spark-submit --conf spark.checkpoint.dir=...``).
+the result as Parquet when an output folder is given.  Jobs that store
+outputs need a shared checkpoint folder: pass ``--checkpoint-dir`` or set
+``spark.checkpoint.dir`` (for example with ``spark-submit --conf``).
 """
 
 from __future__ import annotations
 
+import argparse
 import sys
 
 from reelspark import jobs
 from reelspark.session import build_session
 
 
+def job_names() -> list[str]:
+    return sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+                  and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
+
+
 def main(argv: list[str]) -> int:
-    if len(argv) < 2 or not hasattr(jobs, argv[0]) or argv[0].startswith("_"):
-        names = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
-                       and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
-        print(__doc__)
-        print("jobs:", ", ".join(names))
-        return 2
-    spark = build_session()
-    result = getattr(jobs, argv[0])(spark, argv[1])
-    if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+    parser = argparse.ArgumentParser(prog="reelspark", description=__doc__.splitlines()[0])
+    parser.add_argument("--checkpoint-dir", help="shared folder for stored outputs and checkpoints")
+    parser.add_argument("job", choices=job_names())
+    parser.add_argument("tables_dir")
+    parser.add_argument("output_dir", nargs="?")
+    args = parser.parse_args(argv)
+    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
+    spark = build_session(conf=conf)
+    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    if args.output_dir:
+        result.write.mode("overwrite").parquet(args.output_dir)
     else:
         result.show(20, truncate=False)
     return 0
