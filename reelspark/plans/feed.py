@@ -111,7 +111,7 @@ def feed_delivery_audit(feed: DataFrame) -> DataFrame:
     invalid = classified.groupBy("delivery_id").agg(
         F.count_if(F.col("reason").isNotNull()).alias("invalid_lines"))
     per = feed.groupBy("delivery_id").agg(
-        F.first("file_name").alias("file_name"),
+        F.min("file_name").alias("file_name"),
         F.min("received_at").alias("first_received"),
         F.count_distinct("line_no").alias("lines"),
         F.count(F.lit(1)).alias("_rows"))
