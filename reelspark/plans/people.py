@@ -299,29 +299,55 @@ def person_top_genre(basics: DataFrame, principals: DataFrame) -> DataFrame:
     return value_mode(rows, ["nconst"], "genre", "n_titles").select("nconst", "genre", "n_titles")
 
 
+def _credit_struct(*extra: str):
+    """A whole credit row as a struct, so a set of them drops exact repeats only."""
+    return F.struct("ordering", "nconst", "category", "job", "characters", *extra)
+
+
 def title_cast_lists(principals: DataFrame) -> DataFrame:
-    """For every credited title, its distinct credits in billing order and its distinct people."""
-    credits = credit_dedup(principals)
-    entry = F.struct("ordering", F.col("nconst").isNotNull().alias("_has"), "nconst", "category")
-    cast = F.transform(F.array_sort(F.collect_list(entry)),
+    """For every credited title, its distinct credits in billing order and its distinct people.
+
+    Exact repeats are dropped inside each title's set of whole credit rows, so
+    the credits are shuffled once, by title.
+    """
+    credits = F.collect_set(_credit_struct())
+
+    def entry(e):
+        # Sort key: ordering, then missing person first, then person and category.
+        return F.struct(e["ordering"].alias("ordering"), e["nconst"].isNotNull().alias("_has"),
+                        e["nconst"].alias("nconst"), e["category"].alias("category"))
+
+    cast = F.transform(F.array_sort(F.transform("_credits", entry)),
                        lambda e: F.struct(e["ordering"].alias("ordering"), e["nconst"].alias("nconst"),
                                           e["category"].alias("category")))
-    return credits.groupBy("tconst").agg(F.count_distinct("nconst").alias("n_people"), cast.alias("cast"))
+    grouped = principals.groupBy("tconst").agg(F.count_distinct("nconst").alias("n_people"),
+                                               credits.alias("_credits"))
+    return grouped.select("tconst", "n_people", cast.alias("cast"))
 
 
 def person_filmography(basics: DataFrame, ratings: DataFrame, principals: DataFrame) -> DataFrame:
-    """For every credited person, their credits in date order with category and rating."""
-    credits = credit_dedup(principals).where(F.col("nconst").isNotNull()) \
-        .select("tconst", "nconst", "category")
+    """For every credited person, their credits in date order with category and rating.
+
+    Exact repeats are dropped inside each person's set of whole credit rows,
+    so the credits are shuffled once, by person, after the title lookups.
+    """
+    credits = principals.where(F.col("nconst").isNotNull())
     rows = (credits.join(basics.select("tconst", "startYear"), "tconst")
             .join(ratings.select("tconst", "averageRating"), "tconst", "left"))
-    entry = F.struct(F.col("startYear").isNull().alias("_undated"), "startYear", "tconst", "category",
-                     "averageRating")
-    titles = F.transform(F.array_sort(F.collect_list(entry)), lambda e: F.struct(
+
+    def entry(e):
+        # Sort key: dated titles first, then year, title and category.
+        return F.struct(e["startYear"].isNull().alias("_undated"), e["startYear"].alias("startYear"),
+                        e["tconst"].alias("tconst"), e["category"].alias("category"),
+                        e["averageRating"].alias("averageRating"))
+
+    titles = F.transform(F.array_sort(F.transform("_credits", entry)), lambda e: F.struct(
         e["startYear"].alias("startYear"), e["tconst"].alias("tconst"),
         e["category"].alias("category"), e["averageRating"].alias("averageRating")))
-    return rows.groupBy("nconst").agg(F.count_distinct("tconst").alias("n_titles"),
-                                      titles.alias("titles"))
+    grouped = rows.groupBy("nconst").agg(
+        F.count_distinct("tconst").alias("n_titles"),
+        F.collect_set(_credit_struct("tconst", "startYear", "averageRating")).alias("_credits"))
+    return grouped.select("nconst", "n_titles", titles.alias("titles"))
 
 
 def homonym_people(names: DataFrame) -> DataFrame:
