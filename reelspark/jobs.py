@@ -288,7 +288,10 @@ def credit_details(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     details = pq.credit_details(t.basics, t.ratings, t.principals, t.names)
     out = work_path(spark, "credit_details")
-    write_parquet(details.withColumn("decade", decade("startYear")), out, partition_by=["decade"])
+    # Range-partition on (decade, tconst): each task writes a contiguous slice, so every
+    # decade folder gets a few evenly sized files even when one decade holds most credits.
+    laid_out = details.withColumn("decade", decade("startYear")).repartitionByRange("decade", "tconst")
+    write_parquet(laid_out, out, partition_by=["decade"])
     return spark.read.parquet(out).select(*details.columns)
 
 
