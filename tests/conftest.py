@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import decimal
 import math
@@ -100,11 +101,13 @@ def rows_of(df) -> list[dict]:
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict], columns: list[str] | None = None):
-    """Order-insensitive equality of two row lists on ``columns`` (default: all)."""
+    """Order-insensitive equality of two row lists (as multisets) on ``columns`` (default: all)."""
     if columns is None:
         columns = list(expected[0].keys()) if expected else (list(actual[0].keys()) if actual else [])
-    a = sorted((tuple(norm(r[c]) for c in columns) for r in actual), key=repr)
-    e = sorted((tuple(norm(r[c]) for c in columns) for r in expected), key=repr)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for x, y in zip(a, e):
-        assert x == y, f"first difference:\n  spark  {x}\n  duckdb {y}"
+    a = collections.Counter(tuple(norm(r[c]) for c in columns) for r in actual)
+    e = collections.Counter(tuple(norm(r[c]) for c in columns) for r in expected)
+    assert sum(a.values()) == sum(e.values()), f"row count {sum(a.values())} != {sum(e.values())}"
+    if a != e:
+        only_a = sorted((a - e).elements(), key=repr)[:3]
+        only_e = sorted((e - a).elements(), key=repr)[:3]
+        raise AssertionError(f"rows differ:\n  spark only  {only_a}\n  duckdb only {only_e}")
