@@ -79,7 +79,12 @@ def latest_ratings(stream: DataFrame, checkpoint_dir: str, output_dir: str,
 
 
 def read_latest_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current table: each title's most recent emission."""
+    """The current table: each title's most recent emission.
+
+    Each micro-batch folder holds only the titles that changed in it, so this
+    reads every batch folder; a long-running job should periodically store
+    this result as a snapshot and read batches newer than the snapshot.
+    """
     emitted = spark.read.parquet(output_dir)
     cur = F.max_by("v", "batch_id")
     return emitted.groupBy("tconst").agg(cur.alias("v")).select(
