@@ -88,3 +88,11 @@ def test_recommendations_never_shuffle_movies_by_genre(t):
 def test_normalisation_is_the_only_python_step(t):
     plan = plan_of(tq.duplicate_title_candidates(t.basics))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_collaborator_lists_form_no_pairs(t):
+    # One join only: each credit row meets its title's cast list; no self-join of credits.
+    plan = plan_of(pq.collaborators(t.principals))
+    joins = re.findall(r"^\(\d+\) (SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)", plan, re.M)
+    assert len(joins) == 1
+    assert "Generate" not in plan
