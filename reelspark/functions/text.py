@@ -7,13 +7,19 @@ everything around it stays in built-in expressions.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors unpickle this module's functions by value, so they run even where the
+# package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalise_text(s: str | None) -> str | None:
     """NFKC, then full case folding, then trim and collapse white-space runs to one space."""

@@ -12,12 +12,18 @@ which keeps the same error bound for the whole input.  Memory per task is
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Executors unpickle this module's functions by value, so they run even where the
+# package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, m: int) -> pd.Series:
     """Keep at most ``m`` counters: subtract the (m+1)-th largest count and drop the rest."""
