@@ -2,7 +2,7 @@
 
 Each iteration is a handful of joins and aggregates; the driver only decides
 whether to iterate again from one aggregated number.  Every iteration's state
-is written with ``DataFrame.checkpoint()`` to the session's checkpoint folder,
+is written to the session's checkpoint folder,
 which cuts the lineage (plans stay small however many iterations run) and
 lets a lost executor's work be re-read instead of recomputed from the start.
 
@@ -34,28 +34,56 @@ def _edges_by_hub(members: DataFrame, node: str, hub: str) -> DataFrame:
                        .distinct().repartition("h"))
 
 
-def bipartite_components(members: DataFrame, node: str = "node", hub: str = "hub",
-                         max_iter: int = 1000) -> DataFrame:
+def components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Connected components of an undirected graph given by its links.
+
+    Returns ``(node, component)``, one row per linked node, where ``component``
+    is the smallest node id of its component.  Links to nulls are ignored; a
+    link from a node to itself keeps that node in the result.
+
+    Each round points every node at the neighbour (or itself) that comes first
+    in a new random order and goes on with the graph of the nodes pointed at.
+    That shrinks the graph by a constant factor whatever its shape, so a long
+    chain needs rounds in proportion to the logarithm of its length, and a
+    node with very many neighbours only costs map-side combined minimums.
+    """
+    links = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u is not null and v is not null")
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    graph = _checkpoint(both)
+    steps: list[DataFrame] = []
+    while not graph.isEmpty():
+        order = F.lit(len(steps))
+        first = (graph.groupBy("u").agg(F.min(F.struct(F.xxhash64("v", order).alias("h"), F.col("v").alias("r"))).alias("m"))
+                 .select("u", F.least(F.col("m"), F.struct(F.xxhash64("u", order).alias("h"), F.col("u").alias("r")))["r"].alias("r")))
+        first = _checkpoint(first)
+        steps.append(first)
+        graph = _checkpoint(graph.where("u != v").join(first, "u").select(F.col("r").alias("a"), F.col("v").alias("u"))
+                            .join(first, "u").select(F.col("a").alias("u"), F.col("r").alias("v"))
+                            .where("u != v").distinct())
+    if not steps:
+        return both.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    # Follow the pointers back from the last, smallest round to the first.
+    root = steps[-1]
+    for step in reversed(steps[:-1]):
+        root = _checkpoint(step.join(root.select(F.col("u").alias("r"), F.col("r").alias("top")), "r", "left")
+                           .select("u", F.coalesce("top", "r").alias("r")))
+    names = root.groupBy("r").agg(F.min("u").alias("component"))
+    return root.join(names, "r").select(F.col("u").alias("node"), "component")
+
+
+def bipartite_components(members: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
     """Connected components of nodes linked through shared hubs.
 
     Returns ``(node, component)`` where ``component`` is the smallest node id
-    of the component.  Labels spread by alternating min-aggregations
-    node -> hub -> node until no label changes.
+    of the component.  Every membership is one link between a node and its
+    hub, so the work is linear in the memberships.
     """
-    edges = _edges_by_hub(members, node, hub)
-    labels = _checkpoint(edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_iter):
-        hub_label = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
-        reached = edges.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("nl"))
-        new = labels.join(reached, "n", "left").select(
-            "n", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.coalesce("nl", "label") < F.col("label")).alias("_changed"))
-        new = _checkpoint(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError("components did not converge")
+    links = members.select(F.struct(F.lit(0).alias("kind"), F.col(node).alias("id")).alias("src"),
+                           F.struct(F.lit(1).alias("kind"), F.col(hub).alias("id")).alias("dst"),
+                           F.col(node).alias("n"), F.col(hub).alias("h")).where("n is not null and h is not null")
+    # Nodes sort before hubs, so the smallest member of a component is a node.
+    return (components(links).where("node.kind = 0")
+            .select(F.col("node.id").alias(node), F.col("component.id").alias("component")))
 
 
 def bipartite_distances(members: DataFrame, source: str, node: str = "node", hub: str = "hub",

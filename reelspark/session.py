@@ -81,10 +81,14 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once below the shared checkpoint folder and read it from there.
 
     Cuts the lineage (a lost executor re-reads the files instead of
-    recomputing) and lets several consumers share one computation.
+    recomputing) and lets several consumers share one computation.  Stored as
+    Parquet, so the planner knows the table's true size when it chooses joins;
+    after ``DataFrame.checkpoint`` it would go on with its estimate, which
+    grows beyond all bounds in a loop of joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
