@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.shingles import mix, shingle_sets
@@ -65,8 +65,9 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
               .where("dst < hi"))
     same = (sizes.join(copies, ["n", "a", "b"]).select(F.col("doc_id").alias("src"), "dst").where("src != dst"))
 
-    shared = _shared_signatures(docs, _frequent_shingles(seen))
-    sets = _sets(docs, shared)
+    signed = _signed(docs, _frequent_shingles(seen))
+    shared = _shared_signatures(signed)
+    sets = signed.select("doc_id", "bits"), _sets(docs, shared)
     links = same = materialize(same)
     groups = components(same)
     for turn in range(TURNS):
@@ -75,13 +76,13 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         centre = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n", "component")
         centres = open_.groupBy("key").agg(F.min(centre).alias("c"))
         found = materialize(_linked(open_.join(centres, "key").where(f"component != c.component and {_LENGTHS.format('n', 'c.n')}")
-                                    .select(F.col("doc_id").alias("src"), F.col("c.doc_id").alias("dst")).distinct(), sets))
+                                    .select(F.col("doc_id").alias("src"), F.col("c.doc_id").alias("dst"), "n", F.col("c.n").alias("m")).distinct(), sets))
         links = links.unionByName(found)
         groups = components(links)
     open_ = _undecided(shared, groups)
     others = open_.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "component")])
     pairs = (open_.join(others, "key").where(f"component < _component and {_LENGTHS.format('n', '_n')}")
-             .select(F.col("doc_id").alias("src"), F.col("_doc_id").alias("dst")).distinct())
+             .select(F.col("doc_id").alias("src"), F.col("_doc_id").alias("dst"), "n", F.col("_n").alias("m")).distinct())
     found = materialize(_linked(pairs, sets))
     if not found.isEmpty():
         groups = components(links.unionByName(found))
@@ -164,8 +165,16 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -
     return np.unique(np.concatenate(found))
 
 
-def _shared_signatures(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``(key, doc_id, n)`` for the signatures that several documents share."""
+def bit_set(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each shingle by its hash, in at least twice as many bits as shingles."""
+    size = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
+def _signed(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``(doc_id, n, keys, bits)``: size, signatures and bit set of each different text."""
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,12 +185,16 @@ def _shared_signatures(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray])
                 key = (len(s), int(mix(s).sum())) if len(s) else None
                 if key and key not in known:  # copies within a task are linked already
                     known.add(key)
-                    rows.append((doc, len(s), signatures(s, *table.value).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "keys"])
+                    rows.append((doc, len(s), signatures(s, *table.value).view(np.int64), bit_set(s)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "keys", "bits"])
             if len(known) > COUNTED_AT_ONCE:
                 known.clear()
 
-    signed = docs.mapInPandas(sign, "doc_id long, n long, keys array<long>")
+    return materialize(docs.mapInPandas(sign, "doc_id long, n long, keys array<long>, bits array<long>"))
+
+
+def _shared_signatures(signed: DataFrame) -> DataFrame:
+    """``(key, doc_id, n)`` for the signatures that several documents share."""
     by_key = Window.partitionBy("key").orderBy("doc_id")
     return materialize(
         signed.select(F.explode("keys").alias("key"), "doc_id", "n")
@@ -209,10 +222,28 @@ def _sets(docs: DataFrame, shared: DataFrame) -> DataFrame:
     return materialize(docs.join(wanted, "doc_id", "left_semi").mapInPandas(gather, "doc_id long, shingles array<long>"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``(src, dst)`` that are similar enough."""
-    left = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("y"))
+def _linked(pairs: DataFrame, sets: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Those of the pairs ``(src, dst)`` of sizes ``n`` and ``m`` that are similar enough.
+
+    A bit that only one document has stands for at least one shingle that the
+    other lacks.  That rules out most pairs before their sets are fetched.
+    """
+    bits, shingles = sets
+
+    def of(side: DataFrame, column: str, doc: str, name: str) -> DataFrame:
+        return side.select(F.col("doc_id").alias(doc), F.col(column).alias(name))
+
+    def halved(a: Column, b: Column) -> Column:
+        half = F.floor(F.size(a) / 2).cast("int")
+        return F.when(F.size(a) > F.size(b), F.zip_with(F.slice(a, 1, half), F.slice(a, half + 1, half), lambda x, y: x.bitwiseOR(y))).otherwise(a)
+
+    def lacking(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda s, x: s + x)
+
+    near = (pairs.join(of(bits, "bits", "src", "p"), "src").join(of(bits, "bits", "dst", "q"), "dst")
+            .select("src", "dst", "n", "m", halved(F.col("p"), F.col("q")).alias("p"), halved(F.col("q"), F.col("p")).alias("q"))
+            .where((7 * (F.col("n") - lacking("p", "q")) >= 3 * (F.col("n") + F.col("m")))
+                   & (7 * (F.col("m") - lacking("q", "p")) >= 3 * (F.col("n") + F.col("m")))).select("src", "dst"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "src").join(right, "dst")
+    return (materialize(near).join(of(shingles, "shingles", "src", "x"), "src").join(of(shingles, "shingles", "dst", "y"), "dst")
             .where(100 * both >= 75 * (F.size("x") + F.size("y") - both)).select("src", "dst").distinct())
