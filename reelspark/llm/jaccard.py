@@ -41,7 +41,9 @@ FREQUENT = 50
 # Others are indexed as rare ones, which changes the work but no result.
 MOST_FREQUENT = 200_000
 # Shingles gathered by a task before it counts them.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
+# Documents whose shingles a task holds at a time.
+DOCS_AT_ONCE = 500
 # Documents of fewer shingles index single shingles only.
 SHORT = 16
 # Turns of comparing with a single document per signature before the exhaustive one.
@@ -91,12 +93,18 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for a in range(0, len(pdf), DOCS_AT_ONCE):
+            yield pdf.iloc[a:a + DOCS_AT_ONCE]
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document (size and checksums of its set), and counts of shingles that texts share."""
     known: set[tuple[int, int]] = set()
     gathered: list[np.ndarray] = []
     size = 0
-    for pdf in batches:
+    for pdf in _slices(batches):
         sets = shingle_sets(pdf["text"])
         a = np.array([int(np.bitwise_xor.reduce(s)) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
         b = np.array([int(mix(s).sum()) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
@@ -179,7 +187,7 @@ def _signed(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFra
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: set[tuple[int, int]] = set()
-        for pdf in batches:
+        for pdf in _slices(batches):
             rows = []
             for doc, s in zip(pdf["doc_id"], shingle_sets(pdf["text"])):
                 key = (len(s), int(mix(s).sum())) if len(s) else None
@@ -215,7 +223,7 @@ def _sets(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """The stored shingle sets of the documents that share a signature with another."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _slices(batches):
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "shingles": [s.view(np.int64) for s in shingle_sets(pdf["text"])]})
 
     wanted = shared.select("doc_id").distinct()

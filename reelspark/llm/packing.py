@@ -22,7 +22,7 @@ from reelspark.session import materialize
 
 SIZE = 2048
 # Words whose tokens a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # The way byte-level BPE vocabularies write text apart, and bytes that they write as themselves.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]

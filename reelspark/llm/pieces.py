@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 MARK = "▁"
 # Words whose pieces a task remembers, and pairs of pieces.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 

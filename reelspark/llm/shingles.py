@@ -9,8 +9,8 @@ import numpy as np
 WIDTH = 5
 # Words of one document hashed at a time; longer documents go in overlapping slices.
 SLICE_WORDS = 100_000
-# Bytes hashed at a time, which bounds the working arrays to about 50 MB.
-CHUNK_BYTES = 1 << 20
+# Bytes hashed at a time, which bounds the working arrays to about 20 MB.
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 ORDER = 6
 DISCOUNT = 0.75
 # Labelled documents learnt from at most.
-TRAINING_ROWS = 50_000
+TRAINING_ROWS = 20_000
 # A mean log-likelihood ratio per letter that scores 0.7, and how fast scores rise there.
 TOXIC_FROM = 1.1
 STEEPNESS = 6.0
 # Words whose value a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -143,8 +143,8 @@ def score(docs: DataFrame, model: dict[str, float]) -> DataFrame:
                     if value > second:
                         first, second = max(first, value), min(first, value)
                 scores.append(1 / (1 + math.exp(-STEEPNESS * ((first + second) / 2 - TOXIC_FROM) - math.log(7 / 3))))
-            if len(known) > REMEMBERED:
-                known.clear()
+                if len(known) > REMEMBERED:
+                    known.clear()
             yield pd.Series(scores, dtype=float)
 
     return docs.withColumn("score", F.pandas_udf(apply, "double")("text"))
