@@ -64,10 +64,13 @@ def recommend_by_genre(spark: SparkSession, root: str) -> DataFrame:
     return recs
 
 
-def catalogue_batch_run(spark: SparkSession, root: str) -> DataFrame:
-    """Store the catalogue, then the yearly summary and recommendations built from it."""
+def catalogue_batch_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the catalogue, then the yearly summary and recommendations built from it.
+
+    The three outputs lie in ``store`` (default: a new folder); a rerun replaces them.
+    """
     t = Tables(spark, root)
-    base = work_path(spark, "catalogue_batch_run")
+    base = store or work_path(spark, "catalogue_batch_run")
     return pl.catalogue_batch_run(spark, t.basics, t.ratings, f"{base}/catalogue",
                                   f"{base}/movies_by_year", f"{base}/recommendations")
 
@@ -356,15 +359,17 @@ def ratings_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def ratings_feed_upsert(spark: SparkSession, root: str) -> DataFrame:
+def ratings_feed_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply the deliveries not yet applied to the ratings kept in ``store`` (default: a new folder)."""
     t = Tables(spark, root)
-    return fq.upsert_ratings(spark, t.ratings, t.feed, work_path(spark, "ratings_store"))
+    return fq.upsert_ratings(spark, t.ratings, t.feed, store or work_path(spark, "ratings_store"))
 
 
-def catalogue_feed_refresh(spark: SparkSession, root: str) -> DataFrame:
+def catalogue_feed_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply the deliveries not yet applied to the catalogue kept in ``store`` (default: a new folder)."""
     t = Tables(spark, root)
     stored = spark.read.parquet(_stored_catalogue(spark, root))
-    return fq.refresh_catalogue(spark, stored, t.feed, work_path(spark, "catalogue_store"))
+    return fq.refresh_catalogue(spark, stored, t.feed, store or work_path(spark, "catalogue_store"))
 
 
 def feed_delivery_audit(spark: SparkSession, root: str) -> DataFrame:

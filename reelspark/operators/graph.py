@@ -2,9 +2,8 @@
 
 Each iteration is a handful of joins and aggregates; the driver only decides
 whether to iterate again from one aggregated number.  Every iteration's state
-is written to the session's checkpoint folder,
-which cuts the lineage (plans stay small however many iterations run) and
-lets a lost executor's work be re-read instead of recomputed from the start.
+is written to the session's checkpoint folder, which cuts the lineage (plans
+stay small however many iterations run) and lets a lost executor's work be re-read instead of recomputed from the start.
 
 Connectivity and distances on a graph whose links come from shared
 memberships (people linked by shared titles) are computed on the bipartite
@@ -123,16 +122,15 @@ def bipartite_distances(members: DataFrame, source: str, node: str = "node", hub
 
 def pagerank(links: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
              tol: float = 1e-7, max_iter: int = 500) -> DataFrame:
-    """PageRank over directed ``links`` (give both directions for an undirected graph).
+    """PageRank over distinct directed ``links`` (give both directions for an undirected graph).
 
     Every node must have at least one outgoing link.  Scores start uniform and
     iterate ``score(v) = (1-d)/n + d * sum(score(u)/deg(u))`` until the
     largest relative change falls below ``tol``; they sum to 1.  Returns
-    ``(node, score)``.
+    ``(node, score)``; raises if scores have not settled after ``max_iter`` iterations.
     """
-    edges = links.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct()
+    edges = _checkpoint(links.select(F.col(src).alias("u"), F.col(dst).alias("v")))
     deg = edges.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
-    edges = _checkpoint(edges.repartition("u"))
     n = deg.count()
     if n == 0:
         return deg.select(F.col("u").alias("node"), F.lit(0.0).alias("score"))
@@ -150,4 +148,6 @@ def pagerank(links: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         ranks = new.drop("_delta")
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta:g} after {max_iter} iterations")
     return ranks.select(F.col("u").alias("node"), F.col("r").alias("score"))

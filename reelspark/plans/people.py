@@ -24,7 +24,6 @@ from reelspark.functions import (
 from reelspark.functions.text import normalised
 from reelspark.operators.joins import join_small, self_pairs
 from reelspark.operators.ranking import ordered_list, top_k_global, top_k_per_group, value_mode
-from reelspark.operators.sketches import frequent_items
 from reelspark.schemas import ACTOR_PROFILE, conform
 
 # Sketch size for distinct-collaborator estimates: 2^14 registers, a relative
@@ -387,18 +386,14 @@ def approx_distinct_collaborators(principals: DataFrame, lg_k: int = HLL_LG_K) -
         .alias("n_collaborators_approx"))
 
 
-def approx_top_people_by_credits(principals: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
+def approx_top_people_by_credits(principals: DataFrame, k: int = 100, counters: int = 10_000) -> DataFrame:
     """Estimated credit counts of the ``k`` most credited people, in one pass with bounded memory.
 
-    Uses mergeable frequent-item summaries of ``counters`` counters per task:
-    each estimate is below the true count by at most ``rows / (counters + 1)``
-    (0.05% of the credits with the default), so every person far enough above
+    ``counters`` people are tracked at a time, so everyone far enough above
     the ``k``-th count is listed.
     """
-    credits = person_credits(principals)
-    items = frequent_items(credits, "nconst", counters)
-    top = top_k_global(items, [("n", True), ("item", False)], k)
-    return top.select(F.col("item").alias("nconst"), F.col("n").alias("n_credits_approx"))
+    return (person_credits(principals).selectExpr(f"inline(approx_top_k(nconst, {int(k)}, {int(counters)}))")
+            .select(F.col("item").alias("nconst"), F.col("count").alias("n_credits_approx")))
 
 
 def actor_profiles(basics: DataFrame, ratings: DataFrame, principals: DataFrame, names: DataFrame,

@@ -52,8 +52,7 @@ def title_features(basics: DataFrame, ratings: DataFrame, principals: DataFrame)
         "tconst", F.col("own").alias("label"), "titleType", "genre_list",
         F.coalesce(F.col("startYear").cast("double"), F.lit(0.0)).alias("year"),
         F.col("startYear").isNull().cast("double").alias("year_missing"),
-        F.log1p(F.least(F.greatest(F.coalesce("runtimeMinutes", F.lit(0)), F.lit(0)), F.lit(100000))
-                .cast("double")).alias("log_runtime"),
+        F.log1p(F.greatest(F.coalesce("runtimeMinutes", F.lit(0)), F.lit(0)).cast("double")).alias("log_runtime"),
         F.col("runtimeMinutes").isNull().cast("double").alias("runtime_missing"),
         F.coalesce("cast_mean", F.lit(0.0)).alias("cast_mean"),
         F.col("cast_mean").isNull().cast("double").alias("cast_mean_missing"),

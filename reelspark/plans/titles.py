@@ -113,12 +113,12 @@ def genre_pair_counts(basics: DataFrame) -> DataFrame:
 
 
 def weighted_rating_by_genre(basics: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per genre, total votes and the vote-weighted mean rating of its rated titles."""
+    """Per genre, total votes and the vote-weighted mean rating of its rated titles (null without votes)."""
     rows = _genre_rows(_rated(basics, ratings, "genres"), "averageRating", "numVotes")
     return rows.groupBy("genre").agg(
         F.sum(F.col("numVotes").cast("long")).alias("votes"),
-        (F.sum(F.col("averageRating") * F.col("numVotes")).cast("double")
-         / F.sum(F.col("numVotes").cast("long"))).alias("weighted_rating"))
+        F.try_divide(F.sum(F.col("averageRating") * F.col("numVotes")).cast("double"),
+                     F.sum(F.col("numVotes").cast("long"))).alias("weighted_rating"))
 
 
 def rating_summary_by_year(basics: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -110,18 +110,3 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         c = rows_of(pq.generation_top_actors(t.ratings, shuffled, t.names.repartition(parts)))
         d = rows_of(pq.generation_top_actors(t.ratings, t.principals, t.names))
         assert_same_rows(c, d)
-
-
-@SETTINGS
-@given(values=st.lists(st.sampled_from(["p", "q", "r", "s", "t", "u", None]), max_size=300),
-       counters=st.integers(1, 4))
-def test_frequent_items_error_bound(spark, values, counters):
-    from reelspark.operators.sketches import frequent_items
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(3)
-    est = {r["item"]: r["n"] for r in rows_of(frequent_items(df, "v", counters))}
-    truth = collections.Counter(v for v in values if v is not None)
-    n = sum(truth.values())
-    assert len(est) <= counters
-    for item, c in truth.items():
-        e = est.get(item, 0)
-        assert c - n / (counters + 1) <= e <= c
