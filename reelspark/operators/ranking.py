@@ -122,7 +122,7 @@ def best_other_in_group(df: DataFrame, keys: Sequence[str], order: Order, id_col
     pairs = pairs.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_first", "_second", "_n")
     cond = None
     for i, k in enumerate(keys):
-        part = df[k].eqNullSafe(pairs[f"_key{i}"])
+        part = F.col(k).eqNullSafe(F.col(f"_key{i}"))
         cond = part if cond is None else cond & part
     joined = join_small(df, pairs, cond, "left")
     second = F.when(F.col("_n") >= 2, F.col("_second"))

@@ -413,7 +413,7 @@ def actor_profiles(basics: DataFrame, ratings: DataFrame, principals: DataFrame,
     cohorts = generation_top_actors(ratings, principals, names, k) \
         .select(F.col("decade").alias("_decade"), "generation")
     people = careers.join(hits, "nconst").join(friends, "nconst")
-    with_cohort = join_small(people, cohorts, people["decade"].eqNullSafe(cohorts["_decade"]), "left")
+    with_cohort = join_small(people, cohorts, F.col("decade").eqNullSafe(F.col("_decade")), "left")
     out = with_cohort.withColumn(
         "generation", F.coalesce("generation", F.array().cast("array<string>")))
     return conform(out, ACTOR_PROFILE)
