@@ -40,34 +40,36 @@ def components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     is the smallest node id of its component.  Links to nulls are ignored; a
     link from a node to itself keeps that node in the result.
 
-    Each round points every node at the neighbour (or itself) that comes first
-    in a new random order and goes on with the graph of the nodes pointed at.
-    That shrinks the graph by a constant factor whatever its shape, so a long
-    chain needs rounds in proportion to the logarithm of its length, and a
-    node with very many neighbours only costs map-side combined minimums.
+    Every link goes from its larger end up to its smaller one.  A round moves
+    each link up to the smallest node its upper end is linked to, then ties all
+    upper ends of a node to the smallest of them.  Stars and dense groups are
+    settled in a round or two, a long chain in rounds that grow with the
+    logarithm of its length, and a node with very many neighbours only costs
+    map-side combined minimums and joins that adaptive execution can split.
     """
     links = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u is not null and v is not null")
-    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    graph = _checkpoint(both)
-    steps: list[DataFrame] = []
-    while not graph.isEmpty():
-        order = F.lit(len(steps))
-        first = (graph.groupBy("u").agg(F.min(F.struct(F.xxhash64("v", order).alias("h"), F.col("v").alias("r"))).alias("m"))
-                 .select("u", F.least(F.col("m"), F.struct(F.xxhash64("u", order).alias("h"), F.col("u").alias("r")))["r"].alias("r")))
-        first = _checkpoint(first)
-        steps.append(first)
-        graph = _checkpoint(graph.where("u != v").join(first, "u").select(F.col("r").alias("a"), F.col("v").alias("u"))
-                            .join(first, "u").select(F.col("a").alias("u"), F.col("r").alias("v"))
-                            .where("u != v").distinct())
-    if not steps:
-        return both.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    # Follow the pointers back from the last, smallest round to the first.
-    root = steps[-1]
-    for step in reversed(steps[:-1]):
-        root = _checkpoint(step.join(root.select(F.col("u").alias("r"), F.col("r").alias("top")), "r", "left")
-                           .select("u", F.coalesce("top", "r").alias("r")))
-    names = root.groupBy("r").agg(F.min("u").alias("component"))
-    return root.join(names, "r").select(F.col("u").alias("node"), "component")
+    links = _checkpoint(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    graph = links.where("u != v")
+    while not _is_settled(graph):
+        moved = (graph.join(_smallest(graph).withColumnRenamed("u", "v"), "v", "left")
+                 .select("u", F.coalesce("top", "v").alias("v")))
+        top = _smallest(moved)
+        tied = moved.join(top, "u").where("v != top").select(F.col("v").alias("u"), F.col("top").alias("v"))
+        graph = _checkpoint(top.select("u", F.col("top").alias("v")).unionByName(tied).distinct())
+    return (graph.unionByName(graph.select(F.col("v").alias("u"), "v")).unionByName(links.where("u = v"))
+            .groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component")))
+
+
+def _smallest(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("u").agg(F.min("v").alias("top"))
+
+
+def _is_settled(graph: DataFrame) -> bool:
+    """Whether every node has one link up at most, to a node that has none."""
+    ends = (graph.select("u", "v", F.lit(False).alias("below"))
+            .unionByName(graph.select(F.col("v").alias("u"), F.lit(None).cast(graph.schema["v"].dataType).alias("v"), F.lit(True).alias("below"))))
+    return (ends.groupBy("u").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.max("below").alias("below"))
+            .where("lo is not null and (below or lo != hi)").isEmpty())
 
 
 def bipartite_components(members: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
