@@ -70,8 +70,8 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     signed = _signed(docs, _frequent_shingles(seen))
     shared = _shared_signatures(signed)
     sets = signed.select("doc_id", "bits"), _sets(docs, shared)
-    links = same = materialize(same)
-    groups = components(same)
+    links = materialize(same)
+    groups = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
     for turn in range(TURNS):
         # Compare each document with one other per signature.
         open_ = _undecided(shared, groups)
@@ -80,7 +80,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         found = materialize(_linked(open_.join(centres, "key").where(f"component != c.component and {_LENGTHS.format('n', 'c.n')}")
                                     .select(F.col("doc_id").alias("src"), F.col("c.doc_id").alias("dst"), "n", F.col("c.n").alias("m")).distinct(), sets))
         links = links.unionByName(found)
-        groups = components(links)
+        groups = materialize(components(links))
     open_ = _undecided(shared, groups)
     others = open_.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "component")])
     pairs = (open_.join(others, "key").where(f"component < _component and {_LENGTHS.format('n', '_n')}")
