@@ -43,3 +43,19 @@ def test_near_duplicates_match_exhaustive_search(spark):
     assert all(out[i]["n_links"] <= len(links[i]) for i in v)
     assert all(out[i]["n_links"] == 0 and out[i]["kept"] for i, _, _ in ODD)
     assert [r for r in rows_of(neighbours.near_duplicates(_frame(spark, [])))] == []
+
+
+def test_links_between_tight_groups_are_found(spark, monkeypatch):
+    # A sample of two vectors cannot find the links in place of the search.
+    monkeypatch.setattr(neighbours, "AUDITED", 2)
+    monkeypatch.setattr(neighbours, "AUDITED_MOST", 2)
+    rng = np.random.default_rng(6)
+    turn = np.arccos(0.985)
+    rows = []
+    for i in range(40):
+        middle = np.eye(16)[0] if i % 2 else np.cos(turn) * np.eye(16)[0] + np.sin(turn) * np.eye(16)[1]
+        rows.append((i, (middle + rng.normal(size=16) * 1e-4).tolist(), 1))
+    rows += [(100 + i, rng.normal(size=16).tolist(), 1) for i in range(60)]
+    out = {r["vec_id"]: r for r in rows_of(neighbours.near_duplicates(_frame(spark, rows)))}
+    assert all((out[i]["n_links"], out[i]["component_id"]) == (39, 0) for i in range(40))
+    assert sum(r["kept"] for r in out.values()) == 61
