@@ -2,8 +2,10 @@
 
 Paragraphs pass points for their length and their commas to the elements they
 stand in, less the further up.  Points are discounted by the share of link
-text.  The best-scoring element and those of its siblings that score like it
-are the article; menus, adverts, forms and the like never count.
+text.  The article is the best-scoring element, or the article or main element
+around it, with those of its siblings that score like it and the paragraphs,
+headings and short sections beside it; menus, adverts, forms and the like
+never count.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 # Elements that end when one of their kind (or of the others named) begins.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
+# Elements that hold running text.
+_TEXT = {"p", "pre", "blockquote", "li", "dt", "dd", "td", "th", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
+# The share of link text from which a block beside the article is a menu.
+_LINKED = 0.25
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(" + "|".join(_RAW) + r")\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|"
     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
@@ -114,8 +120,17 @@ def main_text(html: str | None) -> str:
     return _article(root, blocks)
 
 
+def _around(element: _Element, tag: str) -> _Element | None:
+    """The outermost ``tag`` element that is or holds ``element``."""
+    found, e = None, element
+    while e:
+        found, e = e if e.tag == tag else found, e.parent
+    return found
+
+
 def _article(root: _Element, blocks: list[tuple[_Element, str]]) -> str:
     elements: dict[int, _Element] = {}
+    links = {id(e): e.link_chars for e, _ in blocks}  # of each block element alone
     for element, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         share = 1.0
@@ -139,16 +154,41 @@ def _article(root: _Element, blocks: list[tuple[_Element, str]]) -> str:
         return (e.points + bonus) * (1 - min(1.0, e.link_chars / max(e.chars, 1)))
 
     best = max(elements.values(), key=score)
+    best = _around(best, "article") or _around(best, "main") or best
     least = max(10.0, score(best) / 5)
     kept = {id(best)} | {i for i, e in elements.items() if e.parent is best.parent and e is not root and score(e) >= least}
 
-    def inside(e: _Element | None) -> bool:
-        while e:
-            if id(e) in kept:
-                return True
-            # A paragraph beside the best element counts if it reads like one.
+    # The elements around the best one, as far as the text beside it may belong to it.
+    end, e, around, nearest = _around(best, "main"), best, set(), None
+    while e.parent and e is not end and e.tag != "body" and (end or best.tag != "article"):
+        if nearest is None and e.parent.chars > e.chars:
+            nearest = e.parent
+        e = e.parent
+        around.add(id(e))
+    sizes: dict[int, list[float]] = {}  # characters and link characters of what stands beside the best element
+
+    def beside(e: _Element) -> _Element | None:
+        while e and id(e) not in around and id(e.parent) not in around:
             e = e.parent
-        return False
+        return e
+
+    if around:
+        for e, text in blocks:
+            size = sizes.setdefault(id(beside(e)), [0.0, 0.0])
+            size[0] += len(text)
+            size[1] += links.pop(id(e), 0.0)
+
+    def inside(e: _Element) -> bool:
+        up = e
+        while up:
+            if id(up) in kept:
+                return True
+            up = up.parent
+        top = beside(e) if around else None
+        if top is None or sizes[id(top)][1] >= _LINKED * sizes[id(top)][0]:
+            return False
+        # Sections count only next to the best element, paragraphs and headings also further out.
+        return top.tag in _TEXT or (top is nearest or top.parent is nearest and e.tag in _TEXT) and best.tag not in ("article", "main")
 
     return " ".join(text for e, text in blocks if inside(e))
 
