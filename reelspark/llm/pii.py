@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+# Country codes outside North America and the zone of +7, whose numbers have ten digits.
+COUNTRY = r"(?:2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 # What may be private, in the order in which a match is tried.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -22,12 +24,13 @@ KINDS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "international": r"(?<![\w+])(?:\+|00(?=\d{1,3}[ (/-]))(?:[17](?:[ ()./-]{0,3}\d){10}|" + COUNTRY + r"(?:[ ()./-]{0,3}\d){6,12})(?!\w)",
     "card": r"(?<![\w.-])(?:\d{16}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{4} \d{4} \d{4})(?![\w-])",
     "ip": r"(?<![\w.-])(?:\d{1,3}\.){3}\d{1,3}(?![\w-]|\.\d)",
 }
 
 
-def _feistel(a: Column, b: Column, size_a: int, size_b: int, key: str, kind: str) -> Column:
+def _feistel(a: Column, b: Column, size_a: int | Column, size_b: int | Column, key: str, kind: str) -> Column:
     """A keyed permutation of the pairs ``a`` < ``size_a``, ``b`` < ``size_b`` (a struct ``a, b``)."""
 
     state = F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"))
@@ -78,6 +81,22 @@ def _phone(m: Column, key: str) -> Column:
     return F.concat(F.regexp_extract(m, r"^(\+1[ .-]?)?", 0), marks[0], F.substring(new, 1, 3), marks[1], F.substring(new, 4, 3), marks[2], F.substring(new, 7, 4))
 
 
+def _international(m: Column, key: str) -> Column:
+    """Another number of as many digits in the same country, written the same way."""
+    code = F.regexp_extract(m, r"^(?:\+|00)(?:[17]|" + COUNTRY + ")", 0)
+    rest = F.substring(m, F.length(code) + 1, F.length(m))
+    digits = F.regexp_replace(rest, r"\D", "")
+    n = F.length(digits)
+    first = F.floor(n / 2).cast("int")
+    size_a, size_b = (F.rpad(F.lit("1"), x + 1, F.lit("0")).cast("long") for x in (first, n - first))
+    p = _feistel(F.substring(digits, F.lit(1), first).cast("long"), F.substring(digits, first + 1, n).cast("long"), size_a, size_b, key, "international")
+    new = F.concat(F.lpad(p["a"].cast("string"), first, F.lit("0")), F.lpad(p["b"].cast("string"), n - first, F.lit("0")))
+    place = F.sequence(F.lit(1), F.length(rest))
+    return F.concat(code, F.array_join(F.transform(place, lambda i: F.when(
+        rest.substr(i, F.lit(1)).rlike(r"\d"), new.substr(F.length(F.regexp_replace(rest.substr(F.lit(1), i), r"\D", "")), F.lit(1)))
+        .otherwise(rest.substr(i, F.lit(1)))), ""))
+
+
 def _ssn(m: Column, key: str) -> Column:
     area, group, serial = _digits(m, 1, 3), _digits(m, 4, 2), _digits(m, 6, 4)
     p = _feistel((area - 1 - (area > 666).cast("int")) * 99 + group - 1, serial - 1, 898 * 99, 9999, key, "ssn")
@@ -114,6 +133,7 @@ def _pseudonym(m: Column, key: str) -> Column:
     return (F.when(is_a["email"], F.concat(F.lit("user-"), _hashed(F.lower(m), key, "email"), F.lit("@example.invalid")))
             .when(is_a["secret"], F.concat(F.lit("[secret-"), _hashed(m, key, "secret"), F.lit("]")))
             .when(is_a["ssn"], _ssn(m, key)).when(is_a["date"], _date(m, key)).when(is_a["phone"], _phone(m, key))
+            .when(is_a["international"], _international(m, key))
             .when(is_a["card"], _card(m, key)).when(is_a["ip"], _ip(m, key)).otherwise(m))
 
 
@@ -125,7 +145,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     # One pattern for all kinds; its own groups only matter within a kind.
     anything = "|".join(KINDS.values())
-    found = F.when(F.col(text).rlike("[0-9@]|(?i:passw|secret|token)"), F.regexp_extract_all(text, F.lit(f"({anything})"), F.lit(1)))
+    found = F.regexp_extract_all(text, F.lit(f"({anything})"), F.lit(1))
     docs = docs.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
     new = F.transform("_found", lambda m: _pseudonym(m, key))
     replaced = F.array_join(F.zip_with(F.split(text, anything, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
