@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language can be told."""
-    model = languages.learn(labelled.sample(docs, docs.select("doc_id", F.col("lang").alias("label")), languages.TRAINING_ROWS))
+    model = languages.learn(labelled.sample_by_label(docs, docs.select("doc_id", F.col("lang").alias("label")), languages.ROWS_PER_LANGUAGE))
     return languages.identify(docs, model).where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
 
 

@@ -72,7 +72,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     part = labelled.remainder("doc_id", 4)
     known = docs.where(part != 2).select("doc_id", F.col("lang").alias("label"))
-    model = languages.learn(labelled.sample(docs, known, languages.TRAINING_ROWS))
+    model = languages.learn(labelled.sample_by_label(docs, known, languages.ROWS_PER_LANGUAGE))
     return (languages.identify(docs.select("doc_id", "text"), model)
             .select("doc_id", (part == 2).alias("held_out"), "lang_pred", "score"))
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 BITS = 16
 GRAM_LENGTHS = (1, 2, 3)
-# Labelled documents learnt from at most, and their shards.
-TRAINING_ROWS = 4_000
+# Labelled documents learnt from for each language, and the shards of all.
+ROWS_PER_LANGUAGE = 1_000
 SHARDS = 8
 PASSES = 3
 # Step size, its smoothing, and the two penalties.
@@ -37,6 +37,7 @@ class Model:
     weights: np.ndarray  # a row per feature, a column per language; idf included
     bias: np.ndarray
     temperature: float = 1.0
+    prior: np.ndarray | float = 0.0  # the log weight of each language
 
 
 def features(text: str) -> Iterator[np.ndarray]:
@@ -92,8 +93,13 @@ def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], n_labels:
 
 
 def learn(sample: DataFrame) -> Model:
-    """A model from ``(doc_id, text, label)``, label being the language."""
-    languages = sorted(r[0] for r in sample.select("label").distinct().collect())
+    """A model from ``(doc_id, text, label)``, label being the language.
+
+    A column ``weight`` says how many documents each row of a language stands for.
+    """
+    weight = F.first("weight") if "weight" in sample.columns else F.lit(1.0)
+    weights = dict(sample.groupBy("label").agg(weight).collect())
+    languages = sorted(weights)
     if not languages:
         return Model([UNKNOWN], np.zeros((1 << BITS, 1)), np.zeros(1))
     place = {name: i for i, name in enumerate(languages)}
@@ -123,12 +129,12 @@ def learn(sample: DataFrame) -> Model:
     rows.unpersist()
     w = np.mean([np.frombuffer(r[0], np.float32).reshape(-1, len(languages)) for r in fitted] or
                 [np.zeros(((1 << BITS) + 1, len(languages)))], axis=0)
-    model = Model(languages, w[:-1] * idf[:, None], w[-1])
+    model = Model(languages, w[:-1] * idf[:, None], w[-1], prior=np.log([weights[x] for x in languages]))
     if len(aside):
         z = np.array([s @ model.weights[i] + model.bias for i, s in zip(aside["index"], aside["share"])])
         own = aside["label"].to_numpy()
-        model.temperature = min((0.02 * 1.25 ** k for k in range(25)), key=lambda t: -np.log(
-            _softmax(z / t)[np.arange(len(own)), own] + 1e-12).sum())
+        model.temperature = min((0.02 * 1.25 ** k for k in range(25)), key=lambda t: -(np.exp(model.prior[own]) * np.log(
+            _softmax(z / t + model.prior)[np.arange(len(own)), own] + 1e-12)).sum())
     return model
 
 
@@ -138,10 +144,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     Texts that are null or have no letter get ``und`` with a score of 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.languages, model.weights.astype(np.float32), model.bias, model.temperature))
+        (model.languages, model.weights.astype(np.float32), model.bias, model.temperature, model.prior))
 
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        languages, weights, bias, temperature = shared.value
+        languages, weights, bias, temperature, prior = shared.value
         for texts in batches:
             out = []
             for text in texts:
@@ -152,7 +158,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 for f in features(text):
                     total += np.bincount(f, minlength=1 << BITS) @ weights if len(f) > 1 << BITS else weights[f].sum(axis=0, dtype=float)
                     n += len(f)
-                p = _softmax((total / n + bias) / temperature)
+                p = _softmax((total / n + bias) / temperature + prior)
                 out.append((languages[int(p.argmax())], float(p.max())))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
