@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm import html_text, jaccard, labelled, languages, licences, neighbours, packing, pieces, pii, topk, toxicity
+from reelspark.llm import html_text, jaccard, labelled, languages, licences, neighbours, packing, pieces, pii, topk, toxicity, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +85,18 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 def private_values(spark: SparkSession, root: str, key: str = "reelspark") -> DataFrame:
     """Every document with personal data and secrets replaced by pseudonyms."""
     return pii.pseudonymise(_table(spark, root, "documents"), key).select("doc_id", "text", "n_private")
+
+
+def whitened_embeddings(spark: SparkSession, root: str, k: int = 32) -> DataFrame:
+    """The first ``k`` whitened components of every embedding, one row each."""
+    vectors = whitening.quantise(_table(spark, root, "embeddings"))
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    shares = F.array(*[F.lit(float(v)) for v in model.variances[:k] / (model.total_variance or 1)])
+    return (whitening.apply(vectors, model, k)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("place")).alias("explained"),
+                    F.lit(whitening.identity_error(vectors, model, k)).alias("identity_error")))
