@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm import html_text, jaccard, labelled, languages, licences, neighbours, packing, pieces, pii, topk, toxicity, whitening
+from reelspark.llm import (contamination, html_text, jaccard, labelled, languages, licences, neighbours, packing, pieces, pii,
+                           resampling, topk, toxicity, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +101,15 @@ def whitened_embeddings(spark: SparkSession, root: str, k: int = 32) -> DataFram
             .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                     F.get(shares, F.col("place")).alias("explained"),
                     F.lit(whitening.identity_error(vectors, model, k)).alias("identity_error")))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its weight, and the twentieth of them drawn to resemble the benchmark."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the number of its words copied from the benchmark and a digest of the items found."""
+    found = contamination.find(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
