@@ -154,7 +154,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
     noise = F.floor(-1000 * F.log(-F.log(chance)))
-    scored = weigh(docs, head, worth).withColumn("score", F.col("weight") + noise)
+    # Stored before sorting, which reads its input twice.
+    scored = materialize(weigh(docs, head, worth).withColumn("score", F.col("weight") + noise))
     # Stored in order of rank: an id then tells the partition and the place within it.
     able = F.col("n_words") >= least_words
     order = [F.when(able, F.col("score")).desc_nulls_last(), F.col("doc_id").asc_nulls_last()]
