@@ -218,7 +218,7 @@ class FeedStore:
         return self.spark.read.parquet(f"{self.root}/quarantine")
 
 
-def _pending(store: FeedStore, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def pending_lines(store: FeedStore, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Lines of files not yet applied: the valid ones (one copy per line), the rejects, and the deliveries."""
     # Copies are removed per (file, line) below, so the per-delivery pass is not needed.
     classified = classify_lines(feed, dedupe=False)
@@ -255,7 +255,7 @@ def upsert_ratings(spark: SparkSession, ratings: DataFrame, feed: DataFrame, sto
                                     F.lit(None).cast("int").alias("src_line")), 0
     else:
         current = store.snapshot(v)
-    valid, rejects, files = _pending(store, feed)
+    valid, rejects, files = pending_lines(store, feed)
     if files.isEmpty():
         if store.version() is None:
             current = store.commit(0, current, files)
@@ -286,7 +286,7 @@ def refresh_catalogue(spark: SparkSession, catalogue: DataFrame, feed: DataFrame
                                       F.lit(None).cast("int").alias("fed_line")), 0
     else:
         current = store.snapshot(v)
-    valid, rejects, files = _pending(store, feed)
+    valid, rejects, files = pending_lines(store, feed)
     if files.isEmpty():
         if store.version() is None:
             current = store.commit(0, current, files)
@@ -377,14 +377,14 @@ SELECT per.delivery_id, per.file_name,
 FROM per LEFT JOIN inv ON inv.delivery_id = per.delivery_id
 """
 
-_DAILY_SQL = _CLASSIFIED_SQL + r""",
+DAILY_VALUES_SQL = _CLASSIFIED_SQL + r""",
 v AS (SELECT f[1] AS tconst, CAST(f[2] AS DECIMAL(3,1)) AS averageRating,
              CAST(f[3] AS INTEGER) AS numVotes, business_date, line_no FROM c WHERE reason IS NULL),
 d AS (SELECT tconst, business_date, arg_max(averageRating, line_no) AS averageRating,
              arg_max(numVotes, line_no) AS numVotes FROM v GROUP BY tconst, business_date)
 """
 
-DAILY_VOTE_MOVERS_SQL = _DAILY_SQL + r""",
+DAILY_VOTE_MOVERS_SQL = DAILY_VALUES_SQL + r""",
 m AS (SELECT d.business_date, d.tconst, d.numVotes,
              CAST(d.numVotes AS BIGINT) - CAST(coalesce(
                lag(d.numVotes) OVER (PARTITION BY d.tconst ORDER BY d.business_date), r.numVotes) AS BIGINT)
@@ -395,7 +395,7 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY business_date ORDER BY vote
 SELECT business_date, CAST(rank AS INTEGER) AS rank, tconst, numVotes, vote_delta FROM ranked WHERE rank <= 10
 """
 
-RATING_CHANGE_HISTORY_SQL = _DAILY_SQL + r"""
+RATING_CHANGE_HISTORY_SQL = DAILY_VALUES_SQL + r"""
 SELECT tconst, count(*) AS days, arg_min(averageRating, business_date) AS first_rating,
        arg_max(averageRating, business_date) AS last_rating, min(averageRating) AS min_rating,
        max(averageRating) AS max_rating,
