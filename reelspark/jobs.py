@@ -6,6 +6,9 @@ The tables folder holds one Parquet dataset per input table
 the session's shared ``spark.checkpoint.dir`` and return what they read back;
 plain analytical jobs return the lazy result for the caller to write or show.
 
+Jobs with a ``store`` argument keep their outputs in that folder and go on from
+what an earlier run left there; without one they start in a new folder.
+
 Run one from the command line with ``python -m reelspark <job> <tables_dir>``.
 """
 
@@ -16,6 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.functions import decade
+from reelspark.plans import careers, charts, history
 from reelspark.plans import catalogue as cat
 from reelspark.plans import feed as fq
 from reelspark.plans import network as nq
@@ -23,10 +27,13 @@ from reelspark.plans import people as pq
 from reelspark.plans import runs as pl
 from reelspark.plans import prediction
 from reelspark.plans import quality
+from reelspark.plans import releases
+from reelspark.plans import search
 from reelspark.plans import titles as tq
 from reelspark.schemas import CATALOGUE, YEARLY_SUMMARY
 from reelspark.session import work_path
 from reelspark.sources import Tables, write_parquet, write_text_lines
+from reelspark.sources.sinks import is_complete
 
 log = logging.getLogger("reelspark")
 
@@ -36,23 +43,27 @@ def _catalogue(spark: SparkSession, root: str) -> DataFrame:
     return cat.title_catalogue(t.basics, t.ratings)
 
 
-def _stored_catalogue(spark: SparkSession, root: str) -> str:
-    out = work_path(spark, "catalogue")
-    write_parquet(_catalogue(spark, root), out, CATALOGUE)
+def _stored_catalogue(spark: SparkSession, root: str, store: str | None) -> str:
+    """Where the catalogue lies: in ``store`` if an earlier run finished it there, else newly built."""
+    out = f"{store}/catalogue" if store else work_path(spark, "catalogue")
+    if not (store and is_complete(spark, out)):
+        write_parquet(_catalogue(spark, root), out, CATALOGUE)
     return out
 
 
 # --- the catalogue and its readers -------------------------------------------------
 
-def title_catalogue(spark: SparkSession, root: str) -> DataFrame:
+def title_catalogue(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Build the nested catalogue, store it as Parquet and return the stored copy."""
-    return spark.read.parquet(_stored_catalogue(spark, root))
+    out = f"{store}/catalogue" if store else work_path(spark, "catalogue")
+    write_parquet(_catalogue(spark, root), out, CATALOGUE)
+    return spark.read.parquet(out)
 
 
-def movies_by_year(spark: SparkSession, root: str) -> DataFrame:
+def movies_by_year(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Yearly movie summary from the stored catalogue, stored as nested Parquet."""
-    stored = spark.read.parquet(_stored_catalogue(spark, root))
-    out = work_path(spark, "movies_by_year")
+    stored = spark.read.parquet(_stored_catalogue(spark, root, store))
+    out = f"{store}/movies_by_year" if store else work_path(spark, "movies_by_year")
     write_parquet(cat.movies_by_year(stored), out, YEARLY_SUMMARY)
     return spark.read.parquet(out)
 
@@ -75,23 +86,34 @@ def catalogue_batch_run(spark: SparkSession, root: str, store: str | None = None
                                   f"{base}/movies_by_year", f"{base}/recommendations")
 
 
-def export_catalogue_json(spark: SparkSession, root: str) -> DataFrame:
+def catalogue_daily_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply new feed files to the stored catalogue, then refresh the yearly summary and the recommendations."""
+    t = Tables(spark, root)
+    base = store or work_path(spark, "catalogue_daily_run")
+    return pl.catalogue_daily_run(spark, t.basics, t.ratings, t.feed, f"{base}/catalogue_store", base)
+
+
+def export_catalogue_json(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The stored catalogue as JSON lines: ``(tconst, json)``."""
-    return pl.export_json(spark, _stored_catalogue(spark, root), work_path(spark, "catalogue_json"), "tconst")
+    out = f"{store}/catalogue_json" if store else work_path(spark, "catalogue_json")
+    return pl.export_json(spark, _stored_catalogue(spark, root, store), out, "tconst")
 
 
-def export_yearly_json(spark: SparkSession, root: str) -> DataFrame:
+def export_yearly_json(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The stored yearly summary as JSON lines: ``(year, json)``."""
-    yearly = work_path(spark, "movies_by_year")
-    write_parquet(cat.movies_by_year(spark.read.parquet(_stored_catalogue(spark, root))), yearly, YEARLY_SUMMARY)
-    return pl.export_json(spark, yearly, work_path(spark, "yearly_json"), "year")
+    base = store or work_path(spark, "yearly_json")
+    yearly = f"{base}/movies_by_year"
+    if not (store and is_complete(spark, yearly)):
+        stored = spark.read.parquet(_stored_catalogue(spark, root, store))
+        write_parquet(cat.movies_by_year(stored), yearly, YEARLY_SUMMARY)
+    return pl.export_json(spark, yearly, f"{base}/yearly_json", "year")
 
 
 # --- staging and staged jobs -------------------------------------------------------
 
-def _staged(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+def _staged(spark: SparkSession, root: str, dst: str | None = None) -> tuple[str, DataFrame]:
     t = Tables(spark, root)
-    dst = work_path(spark, "staged")
+    dst = dst or work_path(spark, "staged")
     counts = pl.stage_datasets(spark, t.basics, t.ratings, t.principals, t.names, dst)
     return dst, counts
 
@@ -107,6 +129,13 @@ def staged_leaderboards_run(spark: SparkSession, root: str) -> DataFrame:
     return pl.staged_leaderboards(spark, dst)
 
 
+def people_batch_run(spark: SparkSession, root: str, store: str | None = None, as_of_year: int | None = None) -> DataFrame:
+    """Stage the datasets, then write the leaderboards and the actor profiles built from the staged copies."""
+    base = store or work_path(spark, "people_batch_run")
+    dst, _ = _staged(spark, root, f"{base}/staged")
+    return pl.people_batch_run(spark, dst, base, as_of_year)
+
+
 def actor_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Stage the datasets, then build and store the actor profiles from the staged copies."""
     dst, _ = _staged(spark, root)
@@ -191,6 +220,18 @@ def duplicate_title_candidates(spark: SparkSession, root: str) -> DataFrame:
     return tq.duplicate_title_candidates(Tables(spark, root).basics)
 
 
+def title_search_index(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the word index over all titles, laid out for lookups of one word, and return it."""
+    out = f"{store}/title_search_index" if store else work_path(spark, "title_search_index")
+    search.write_index(search.title_search_index(Tables(spark, root).basics), out)
+    return spark.read.parquet(out).drop("folder")
+
+
+def title_release_merge(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take over the title list as the new release in ``store``; return the titles that changed."""
+    return releases.take_over(spark, Tables(spark, root).basics, "tconst", store or work_path(spark, "title_releases"))
+
+
 # --- people reports ----------------------------------------------------------------
 
 def most_credited_people(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +323,7 @@ def credit_dedup(spark: SparkSession, root: str) -> DataFrame:
     write_parquet(deduped, out)
     stored = spark.read.parquet(out)
     removed = t.principals.count() - stored.count()
-    log.info("credit_dedup removed %d repeated credit rows", removed)
+    log.warning("credit_dedup removed %d repeated credit rows", removed)
     return stored
 
 
@@ -329,6 +370,18 @@ def approx_top_people_by_credits(spark: SparkSession, root: str) -> DataFrame:
     return pq.approx_top_people_by_credits(Tables(spark, root).principals)
 
 
+def character_portrayals(spark: SparkSession, root: str) -> DataFrame:
+    """Who played whom; credits with unreadable role lists are written to a quarantine folder."""
+    t = Tables(spark, root)
+    write_parquet(careers.unreadable_characters(t.principals), work_path(spark, "characters_quarantine"))
+    return careers.character_portrayals(t.basics, t.principals)
+
+
+def career_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return careers.career_retention(t.basics, t.principals)
+
+
 # --- collaboration graph -----------------------------------------------------------
 
 def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
@@ -367,9 +420,20 @@ def ratings_feed_upsert(spark: SparkSession, root: str, store: str | None = None
 
 def catalogue_feed_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Apply the deliveries not yet applied to the catalogue kept in ``store`` (default: a new folder)."""
+    # The catalogue is built only if the store is empty.
+    return fq.refresh_catalogue(spark, _catalogue(spark, root), Tables(spark, root).feed,
+                                store or work_path(spark, "catalogue_store"))
+
+
+def rating_periods(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply the deliveries not yet applied to the rating history kept in ``store``; return all its periods."""
+    t = Tables(spark, root)
+    return history.update_rating_periods(spark, t.ratings, t.feed, store or work_path(spark, "rating_history"))
+
+
+def movie_chart_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    stored = spark.read.parquet(_stored_catalogue(spark, root))
-    return fq.refresh_catalogue(spark, stored, t.feed, store or work_path(spark, "catalogue_store"))
+    return charts.movie_chart_daily(t.basics, t.ratings, t.feed)
 
 
 def feed_delivery_audit(spark: SparkSession, root: str) -> DataFrame:

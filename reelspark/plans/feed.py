@@ -272,6 +272,13 @@ def upsert_ratings(spark: SparkSession, ratings: DataFrame, feed: DataFrame, sto
     return store.commit(v + 1, state, files, rejects).drop("src_line")
 
 
+def store_catalogue(spark: SparkSession, catalogue: DataFrame, store_dir: str) -> None:
+    """Make ``catalogue`` version 0 of an empty store, before any feed file."""
+    start = catalogue.withColumns({"fed_on": F.lit(None).cast("date"), "fed_line": F.lit(None).cast("int")})
+    # An entry without a file makes the version count.
+    FeedStore(spark, store_dir).commit(0, start, spark.createDataFrame([(None, None)], LOG_SCHEMA))
+
+
 def refresh_catalogue(spark: SparkSession, catalogue: DataFrame, feed: DataFrame, store_dir: str) -> DataFrame:
     """Apply not-yet-applied feed files to the stored nested catalogue and return it.
 

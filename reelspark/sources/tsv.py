@@ -29,22 +29,28 @@ def _field(parts: Column, i: int) -> Column:
 
 
 def read_tsv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
-             mode: str = "FAILFAST", min_partitions: int | None = None) -> DataFrame:
+             mode: str = "FAILFAST", min_partitions: int | None = None, by_name: bool = False) -> DataFrame:
     """Read TSV files (plain or gzip) with a header line in every file.
 
     With ``schema`` the fields are taken by position and cast to its types;
-    without it every column is text, named from the header.  Header lines are
-    recognised by their exact text, so every part file may carry one.
+    without it every column is text, named from the header.  With ``by_name``
+    the columns of ``schema`` are found by their names in the header, in any
+    order and among others; a missing one raises.  Header lines are recognised
+    by their exact text, so every part file may carry one.
     """
     paths = [path] if isinstance(path, str) else list(path)
     lines = spark.read.text(paths)
-    if schema is None:
+    if schema is None or by_name:
         header = lines.limit(1).collect()
         if not header:
             raise ValueError(f"no lines under {paths}")
         names = header[0][0].lstrip("\ufeff").split(SEP)
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    names = [f.name for f in schema.fields]
+        schema = schema or T.StructType([T.StructField(n, T.StringType()) for n in names])
+        missing = [f.name for f in schema.fields if f.name not in names]
+        if missing:
+            raise ValueError(f"no columns {missing} under {paths}")
+    else:
+        names = schema.fieldNames()
     header_text = SEP.join(names)
     parts = F.split(F.col("value"), SEP, -1)
     body = lines.where(F.regexp_replace(F.col("value"), "^\ufeff", "") != F.lit(header_text))
@@ -52,7 +58,7 @@ def read_tsv(spark: SparkSession, path: str | list[str], schema: T.StructType |
     if min_partitions:
         body = body.repartition(min_partitions)
     good_count = F.size("_p") == len(names)
-    raw_fields = [_field(F.col("_p"), i) for i in range(len(names))]
+    raw_fields = [_field(F.col("_p"), names.index(f.name)) for f in schema.fields]
     typed = []
     bad_value = F.lit(False)
     for f, raw in zip(schema.fields, raw_fields):
