@@ -42,8 +42,9 @@ FREQUENT = 50
 MOST_FREQUENT = 200_000
 # Shingles gathered by a task before it counts them.
 COUNTED_AT_ONCE = 1_000_000
-# Documents whose shingles a task holds at a time.
+# Documents whose shingles a task holds at a time, and characters of text after which it takes no more.
 DOCS_AT_ONCE = 500
+CHARS_AT_ONCE = 2_000_000
 # Documents of fewer shingles index single shingles only.
 SHORT = 16
 # Turns of comparing with a single document per signature before the exhaustive one.
@@ -69,7 +70,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     signed = _signed(docs, _frequent_shingles(seen))
     shared = _shared_signatures(signed)
-    sets = signed.select("doc_id", "bits"), _sets(docs, shared)
+    bits = signed.select("doc_id", "bits")
     links = materialize(same)
     groups = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
     for turn in range(TURNS):
@@ -78,14 +79,14 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         centre = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n", "component")
         centres = open_.groupBy("key").agg(F.min(centre).alias("c"))
         found = materialize(_linked(open_.join(centres, "key").where(f"component != c.component and {_LENGTHS.format('n', 'c.n')}")
-                                    .select(F.col("doc_id").alias("src"), F.col("c.doc_id").alias("dst"), "n", F.col("c.n").alias("m")).distinct(), sets))
+                                    .select(F.col("doc_id").alias("src"), F.col("c.doc_id").alias("dst"), "n", F.col("c.n").alias("m")).distinct(), bits, docs))
         links = links.unionByName(found)
         groups = materialize(components(links))
     open_ = _undecided(shared, groups)
     others = open_.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "component")])
     pairs = (open_.join(others, "key").where(f"component < _component and {_LENGTHS.format('n', '_n')}")
              .select(F.col("doc_id").alias("src"), F.col("_doc_id").alias("dst"), "n", F.col("_n").alias("m")).distinct())
-    found = materialize(_linked(pairs, sets))
+    found = materialize(_linked(pairs, bits, docs))
     if not found.isEmpty():
         groups = components(links.unionByName(found))
     return (sizes.groupBy("doc_id").agg(F.max("n").alias("n_shingles"))
@@ -95,8 +96,13 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        for a in range(0, len(pdf), DOCS_AT_ONCE):
-            yield pdf.iloc[a:a + DOCS_AT_ONCE]
+        before = pdf["text"].str.len().fillna(0).astype(int).cumsum().to_numpy()
+        a = 0
+        while a < len(pdf):
+            full = int(np.searchsorted(before, (before[a - 1] if a else 0) + CHARS_AT_ONCE)) + 1
+            b = min(a + DOCS_AT_ONCE, full, len(pdf))
+            yield pdf.iloc[a:b]
+            a = b
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,24 +225,23 @@ def _undecided(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(placed.join(several, "key"))
 
 
-def _sets(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """The stored shingle sets of the documents that share a signature with another."""
+def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The stored shingle sets of the documents in pairs."""
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _slices(batches):
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "shingles": [s.view(np.int64) for s in shingle_sets(pdf["text"])]})
 
-    wanted = shared.select("doc_id").distinct()
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
     return materialize(docs.join(wanted, "doc_id", "left_semi").mapInPandas(gather, "doc_id long, shingles array<long>"))
 
 
-def _linked(pairs: DataFrame, sets: tuple[DataFrame, DataFrame]) -> DataFrame:
+def _linked(pairs: DataFrame, bits: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs ``(src, dst)`` of sizes ``n`` and ``m`` that are similar enough.
 
     A bit that only one document has stands for at least one shingle that the
-    other lacks.  That rules out most pairs before their sets are fetched.
+    other lacks.  That rules out most pairs before any set is made.
     """
-    bits, shingles = sets
 
     def of(side: DataFrame, column: str, doc: str, name: str) -> DataFrame:
         return side.select(F.col("doc_id").alias(doc), F.col(column).alias(name))
@@ -253,5 +258,7 @@ def _linked(pairs: DataFrame, sets: tuple[DataFrame, DataFrame]) -> DataFrame:
             .where((7 * (F.col("n") - lacking("p", "q")) >= 3 * (F.col("n") + F.col("m")))
                    & (7 * (F.col("m") - lacking("q", "p")) >= 3 * (F.col("n") + F.col("m")))).select("src", "dst"))
     both = F.size(F.array_intersect("x", "y"))
-    return (materialize(near).join(of(shingles, "shingles", "src", "x"), "src").join(of(shingles, "shingles", "dst", "y"), "dst")
+    near = materialize(near)
+    shingles = _sets(docs, near)
+    return (near.join(of(shingles, "shingles", "src", "x"), "src").join(of(shingles, "shingles", "dst", "y"), "dst")
             .where(100 * both >= 75 * (F.size("x") + F.size("y") - both)).select("src", "dst").distinct())
