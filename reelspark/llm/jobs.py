@@ -83,7 +83,7 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     return jaccard.similarity_groups(_table(spark, root, "documents"))
 
 
-def private_values(spark: SparkSession, root: str, key: str = "reelspark") -> DataFrame:
+def private_values(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
     """Every document with personal data and secrets replaced by pseudonyms."""
     return pii.pseudonymise(_table(spark, root, "documents"), key).select("doc_id", "text", "n_private")
 

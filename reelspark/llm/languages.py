@@ -38,6 +38,7 @@ class Model:
     bias: np.ndarray
     temperature: float = 1.0
     prior: np.ndarray | float = 0.0  # the log weight of each language
+    seen: np.ndarray | None = None  # the features that occurred in any text learnt from
 
 
 def features(text: str) -> Iterator[np.ndarray]:
@@ -129,7 +130,7 @@ def learn(sample: DataFrame) -> Model:
     rows.unpersist()
     w = np.mean([np.frombuffer(r[0], np.float32).reshape(-1, len(languages)) for r in fitted] or
                 [np.zeros(((1 << BITS) + 1, len(languages)))], axis=0)
-    model = Model(languages, w[:-1] * idf[:, None], w[-1], prior=np.log([weights[x] for x in languages]))
+    model = Model(languages, w[:-1] * idf[:, None], w[-1], prior=np.log([weights[x] for x in languages]), seen=idf > 0)
     if len(aside):
         z = np.array([s @ model.weights[i] + model.bias for i, s in zip(aside["index"], aside["share"])])
         own = aside["label"].to_numpy()
@@ -139,28 +140,33 @@ def learn(sample: DataFrame) -> Model:
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its ``score`` from the whole ``text``.
+    """``docs`` with ``lang_pred``, its ``score`` and ``familiar`` from the whole ``text``.
 
-    Texts that are null or have no letter get ``und`` with a score of 0.
+    A score only compares the known languages.  ``familiar`` is the share of a
+    text's n-grams that occurred in the texts learnt from, which is low for
+    other languages, encoded data and gibberish.  Texts that are null or have
+    no letter get ``und`` with 0 for both.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.languages, model.weights.astype(np.float32), model.bias, model.temperature, model.prior))
+        (model.languages, model.weights.astype(np.float32), model.bias, model.temperature, model.prior, model.seen))
 
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        languages, weights, bias, temperature, prior = shared.value
+        languages, weights, bias, temperature, prior, seen = shared.value
         for texts in batches:
             out = []
             for text in texts:
                 if not text or not any(map(str.isalpha, text)):
-                    out.append((UNKNOWN, 0.0))
+                    out.append((UNKNOWN, 0.0, 0.0))
                     continue
-                total, n = np.zeros(len(languages)), 0
+                total, n, known = np.zeros(len(languages)), 0, 0
                 for f in features(text):
                     total += np.bincount(f, minlength=1 << BITS) @ weights if len(f) > 1 << BITS else weights[f].sum(axis=0, dtype=float)
                     n += len(f)
+                    known += 0 if seen is None else np.count_nonzero(seen[f])
                 p = _softmax((total / n + bias) / temperature + prior)
-                out.append((languages[int(p.argmax())], float(p.max())))
-            yield pd.DataFrame(out, columns=["lang_pred", "score"])
+                out.append((languages[int(p.argmax())], float(p.max()), known / n))
+            yield pd.DataFrame(out, columns=["lang_pred", "score", "familiar"])
 
-    found = F.pandas_udf(apply, "lang_pred string, score double")("text")
-    return docs.withColumn("_found", found).select(*docs.columns, "_found.lang_pred", "_found.score")
+    found = F.pandas_udf(apply, "lang_pred string, score double, familiar double")("text")
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "familiar")]
+    return docs.select(*kept, found.alias("_found")).select(*kept, "_found.*")

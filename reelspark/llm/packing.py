@@ -11,6 +11,7 @@ last.  Spark then numbers the pieces of each length and looks up their places.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from reelspark.session import materialize
 SIZE = 2048
 # Words whose tokens a task remembers.
 REMEMBERED = 200_000
+# The fast encoder gives up on much longer runs of white space than this.
+LONG_GAP = re.compile(r"\s{50000}")
 # The way byte-level BPE vocabularies write text apart, and bytes that they write as themselves.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -31,6 +34,7 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 def encoder(vocabulary: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids (32-bit little-endian), given a byte-level BPE ``tokenizer.json``."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(vocabulary)
     others = iter(range(256, 512))
@@ -39,11 +43,16 @@ def encoder(vocabulary: str) -> Callable[[str], bytes]:
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     coder = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
     known: dict[str, bytes | None] = {}
+    slower: list[Tokenizer] = []
 
     def whole(text: str) -> bytes:
         return np.array(coder.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(text: str) -> bytes:
+        if LONG_GAP.search(text):
+            if not slower:
+                slower.append(Tokenizer.from_str(vocabulary))
+            return np.array(slower[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         # A blank after any other character than white space always starts a
         # token, so the words between such blanks can be looked up.
         if any(s in text for s in special):

@@ -10,6 +10,8 @@ SQL, so no text leaves the JVM.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ KINDS = {
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "international": r"(?<![\w+])(?:\+|00(?=\d{1,3}[ (/-]))(?:[17](?:[ ()./-]{0,3}\d){10}|" + COUNTRY + r"(?:[ ()./-]{0,3}\d){6,12})(?!\w)",
+    "national": r"(?<![\w.,+/-])0[1-9](?:(?:[ .]\d\d){4}|\d{1,3}[ /-]\d{5,8})(?![\w-]|[.,]\d)",
     "card": r"(?<![\w.-])(?:\d{16}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{4} \d{4} \d{4})(?![\w-])",
     "ip": r"(?<![\w.-])(?:\d{1,3}\.){3}\d{1,3}(?![\w-]|\.\d)",
 }
@@ -62,15 +65,21 @@ def _luhn(digits: Column, doubled: int) -> Column:
 
 def _card(m: Column, key: str) -> Column:
     digits = F.regexp_replace(m, r"\D", "")
-    p = _feistel(_digits(m, 1, 7), _digits(m, 8, 8), 10 ** 7, 10 ** 8, key, "card")
-    new = F.concat(_padded(p["a"], 7), _padded(p["b"], 8))
-    body = F.substring(new, 1, 15)
-    check = (10 - _luhn(body, 1) % 10) % 10
+
+    def check(body: Column) -> Column:
+        return (10 - _luhn(body, 1) % 10) % 10
+
+    # How far the last digit is from a valid number's stays in the permutation: valid numbers stay valid and
+    # the others, nobody's card but still a link to a person, stay invalid and apart.
+    off = F.pmod(_digits(m, 16, 1) - check(F.substring(digits, 1, 15)), F.lit(10))
+    valid = off == 0
+    p = _feistel(_digits(m, 1, 7) + F.when(valid, 0).otherwise((off - 1) * 10 ** 7), _digits(m, 8, 8),
+                 F.when(valid, 10 ** 7).otherwise(9 * 10 ** 7), 10 ** 8, key, "card")
+    body = F.concat(_padded(p["a"] % 10 ** 7, 7), _padded(p["b"], 8))
+    new_off = F.when(valid, 0).otherwise(F.floor(p["a"] / 10 ** 7) + 1)
+    new = F.concat(body, ((check(body) + new_off) % 10).cast("string"))
     gap = F.regexp_extract(m, r"\d([ -]?)\d{4}[ -]?\d{4}$", 1)
-    valid = F.concat(body, check.cast("string"))
-    # Numbers that fail the check keep failing it: nobody's card, but still a link to a person.
-    return F.concat_ws("", *[x for i in (1, 5, 9, 13) for x in
-                             ([gap] if i > 1 else []) + [F.substring(F.when(_luhn(digits, 1) % 10 == 0, valid).otherwise(new), i, 4)]])
+    return F.concat_ws("", *[x for i in (1, 5, 9, 13) for x in ([gap] if i > 1 else []) + [F.substring(new, i, 4)]])
 
 
 def _phone(m: Column, key: str) -> Column:
@@ -82,8 +91,8 @@ def _phone(m: Column, key: str) -> Column:
 
 
 def _international(m: Column, key: str) -> Column:
-    """Another number of as many digits in the same country, written the same way."""
-    code = F.regexp_extract(m, r"^(?:\+|00)(?:[17]|" + COUNTRY + ")", 0)
+    """Another number of as many digits in the same country, written the same way; a national one keeps its 0."""
+    code = F.regexp_extract(m, r"^(?:(?:\+|00)(?:[17]|" + COUNTRY + ")|0)", 0)
     rest = F.substring(m, F.length(code) + 1, F.length(m))
     digits = F.regexp_replace(rest, r"\D", "")
     n = F.length(digits)
@@ -133,16 +142,18 @@ def _pseudonym(m: Column, key: str) -> Column:
     return (F.when(is_a["email"], F.concat(F.lit("user-"), _hashed(F.lower(m), key, "email"), F.lit("@example.invalid")))
             .when(is_a["secret"], F.concat(F.lit("[secret-"), _hashed(m, key, "secret"), F.lit("]")))
             .when(is_a["ssn"], _ssn(m, key)).when(is_a["date"], _date(m, key)).when(is_a["phone"], _phone(m, key))
-            .when(is_a["international"], _international(m, key))
+            .when(is_a["international"] | is_a["national"], _international(m, key))
             .when(is_a["card"], _card(m, key)).when(is_a["ip"], _ip(m, key)).otherwise(m))
 
 
-def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str | None = None, text: str = "text") -> DataFrame:
     """``docs`` with private values in ``text`` replaced, and their number in ``n_private``.
 
-    ``key`` is the secret that the pseudonyms depend on.  A null text stays
+    ``key`` is the secret that the pseudonyms depend on; give the same one to
+    link several runs.  By default each run draws its own.  A null text stays
     null with 0 values; texts without private values stay as they are.
     """
+    key = key or secrets.token_hex(32)
     # One pattern for all kinds; its own groups only matter within a kind.
     anything = "|".join(KINDS.values())
     found = F.regexp_extract_all(text, F.lit(f"({anything})"), F.lit(1))
