@@ -14,7 +14,6 @@ merge procedure's.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -46,7 +45,6 @@ class Coder:
         self.bytes_ = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(model) if kind == 6}
         place = {s: i for i, s in enumerate(sorted({model[i][1] for i in self.ids.values()}, reverse=True))}
         self.rank = {p: place[model[i][1]] for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids), default=1)
         self.table = [b"" if kind in (2, 3) else bytes([int(p[3:5], 16)]) if kind == 6 else p.encode() for p, _, kind in model]
         # How each piece that merging can make is put together last.
         self.halves: dict[str, tuple[str, str] | None] = {}
@@ -55,6 +53,15 @@ class Coder:
                 self.halves[p] = None
             elif last := self._last_merge(p):
                 self.halves[p] = last
+        # The pieces by their letters from the last to the first: (piece or None, letters before it).
+        self.endings: dict[str, tuple] = {}
+        for p in self.halves:
+            level = self.endings
+            for i in range(len(p) - 1, -1, -1):
+                piece, before = level.get(p[i], (None, {}))
+                level[p[i]] = (p if i == 0 else piece, before)
+                level = before
+        self.code = {p: i.to_bytes(4, "little") for p, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -85,29 +92,39 @@ class Coder:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode words and remember them."""
-        before, last = "", [""]
+        before, last, nothing = "", [""], (None, {})
+        endings, pairs, code = self.endings, self.pairs, self.code
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for x, y in zip(before, word):
+                if x != y:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                    piece = word[start:end]
-                    if piece in self.halves or end - start == 1:
-                        if start == 0:
-                            break
+                start = end - 1
+                piece, earlier = endings.get(word[start], nothing)
+                piece = piece or word[start]
+                while start:
+                    if piece:
                         pair = last[start], piece
-                        fits = self.pairs.get(pair)
+                        fits = pairs.get(pair)
                         if fits is None:
-                            fits = self.pairs[pair] = self._may_follow(*pair)
+                            fits = pairs[pair] = self._may_follow(*pair)
                         if fits:
                             break
+                    start -= 1
+                    piece, earlier = earlier.get(word[start], nothing)
                 last.append(piece)
-            before, end, ids = word, len(word), []
+            before, end, found = word, len(word), []
             while end:
                 piece = last[end]
                 end -= len(piece)
-                ids += [self.ids[piece]] if piece in self.ids else [self.bytes_[b] for b in reversed(piece.encode("utf-8", "replace"))]
-            self.known[word] = np.array(ids[::-1], np.int32).tobytes()
+                found.append(code.get(piece) or self._spelt(piece))
+            self.known[word] = b"".join(reversed(found))
+
+    def _spelt(self, letter: str) -> bytes:
+        return b"".join(self.bytes_[b].to_bytes(4, "little") for b in letter.encode("utf-8", "replace"))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """32-bit piece ids of each text; none for null or empty texts."""
@@ -131,10 +148,11 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     decoding gives the text back; it does unless the text holds the mark that
     stands for blanks.  Null texts have no pieces and null for ``same``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_model(model))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": read_model(model)})
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(shared.value)
+        held = shared.value  # stays in a worker process for its next tasks
+        coder = held.get("coder") or held.setdefault("coder", Coder(held["model"]))
         for batch in batches:
             for a in range(0, len(batch), 256):
                 part = batch.slice(a, 256)
