@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
     part = labelled.remainder("doc_id", 3)
     known = labels.where(part != 1).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.learn(labelled.sample(docs, known, toxicity.TRAINING_ROWS))
+    model = toxicity.learn(labelled.sample(docs, known, toxicity.TRAINING_ROWS), docs)
     return (toxicity.score(docs.select("doc_id", "text"), model)
             .select("doc_id", (part == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
 

@@ -1,11 +1,14 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models.
+"""Toxicity scores from class-conditional Kneser-Ney models.
 
 One model is learnt from toxic and one from ordinary texts.  Both predict the
-letters of a word, each from the five before it, and both back off to the same
-continuation counts of all texts where a context is rare, so that an unknown
-word speaks for neither.  A word's log-likelihood under the toxic model less
-that under the ordinary one, divided by its length, says how toxic it is; two
-such words make a document toxic however long it is.
+letters of a word, each from the five before it, and both back off where a
+context is rare to the same continuation counts, taken from all documents, so
+that an unknown word speaks for neither.
+
+The log-likelihood of a word under the toxic model less that under the
+ordinary one, divided by its length, says how toxic it is.  The most toxic word
+decides, so that an insult counts however long the text around it.  Phrases of
+words that are ordinary one by one are not found.
 """
 
 from __future__ import annotations
@@ -13,19 +16,23 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelspark.session import materialize
+
 ORDER = 6
 DISCOUNT = 0.75
 # Labelled documents learnt from at most.
 TRAINING_ROWS = 20_000
-# A mean log-likelihood ratio per letter that scores 0.7, and how fast scores rise there.
-TOXIC_FROM = 1.1
-STEEPNESS = 6.0
+# Letters added to a word's length, so that short ones need more evidence.
+MORE_LETTERS = 4
+# A length-normalised log-likelihood ratio that scores 0.7, and how fast scores rise there.
+TOXIC_FROM = 0.85
+STEEPNESS = 8.0
 # Words whose value a task remembers.
 REMEMBERED = 100_000
 
@@ -39,12 +46,14 @@ def grams(word: str) -> Iterator[str]:
         yield marked[max(0, i - ORDER + 1):i + 1]
 
 
-def learn(sample: DataFrame) -> dict[str, float]:
-    """A model from ``(text, label)``, label 1 for toxic: log-likelihood ratios by letters.
+def learn(sample: DataFrame, docs: DataFrame) -> dict[str, float]:
+    """Log-likelihood ratios by letters, for ``score``.
 
+    ``sample`` holds ``(text, label)``, label 1 for toxic.  ``docs`` are all
+    documents; how their words are spelt is the ground that both classes share.
     A key is a context and a letter, or a context and a blank for all letters
-    that neither class has after it.  Spark counts; the driver gets one row for
-    each distinct key of the bounded sample.
+    that neither class has after it.
+    Spark counts; the driver gets one row for each distinct key of the bounded sample.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,14 +69,36 @@ def learn(sample: DataFrame) -> dict[str, float]:
             keys = list(found[0].keys() | found[1].keys())
             yield pd.DataFrame({"gram": keys, "clean": [found[0][k] for k in keys], "toxic": [found[1][k] for k in keys]})
 
-    counts = (sample.where("label in (0, 1)").select("text", "label").mapInPandas(count, "gram string, clean long, toxic long")
-              .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
-    return ratios({g: (c, t) for g, c, t in zip(counts["gram"], counts["clean"].tolist(), counts["toxic"].tolist())})
+    counts = materialize(sample.where("label in (0, 1)").select("text", "label").mapInPandas(count, "gram string, clean long, toxic long")
+                         .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    endings = F.expr("transform(sequence(2, greatest(length(gram), 2)), i -> substring(gram, i))")
+    places = _places(docs).join(counts.select(F.explode(endings).alias("gram")).distinct(), "gram", "left_semi").toPandas()
+    shared = _continuations({g: v for g, *v in places.itertuples(index=False)})
+    found = counts.toPandas()
+    return ratios({g: (c, t) for g, c, t in zip(found["gram"], found["clean"].tolist(), found["toxic"].tolist())}, shared)
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """``(gram, n, total, kinds)`` for up to five letters anywhere in the words of all documents.
+
+    ``n`` is the number of different letters before it, ``total`` the sum of
+    these over all letters that may end it, ``kinds`` the number of those.
+    """
+    words = docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).distinct()
+    grams_ = words.select(F.concat(F.lit("^"), "word", F.lit("$")).alias("word")).select(F.explode(F.expr(
+        f"transform(sequence(2, length(word)), i -> substring(word, greatest(i - {ORDER - 1}, 1), least(i, {ORDER})))")).alias("gram")).distinct()
+    parts = grams_.select(F.explode(F.expr("transform(sequence(1, length(gram)), i -> substring(gram, i))")).alias("gram")).distinct()
+    places = parts.where("length(gram) > 1").groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("gram").alias("n"))
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))
+    return places.select("gram", "n", F.sum("n").over(context).alias("total"), F.count("n").over(context).alias("kinds"))
 
 
-def ratios(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+def ratios(counts: dict[str, tuple[int, int]], shared: Callable[[str], float]) -> dict[str, float]:
     """The model for ``{context and letter: (ordinary, toxic) count}``."""
-    shared = _continuations(counts)
     totals: dict[str, list[int]] = {}
     for g, n in counts.items():
         t = totals.setdefault(g[:-1], [0, 0, 0, 0])
@@ -88,39 +119,28 @@ def ratios(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     return model
 
 
-def _continuations(counts: dict[str, tuple[int, int]]):
+def _continuations(places: dict[str, tuple[int, int, int]]) -> Callable[[str], float]:
     """Kneser-Ney probabilities of shorter contexts: in how many different places a letter follows."""
-    places: Counter = Counter()
-    layer = set(counts)
-    while layer:
-        layer = {g for g in layer if len(g) > 1}
-        places.update(g[1:] for g in layer)
-        layer = {g[1:] for g in layer}
-    total, kinds = Counter(), Counter()
-    for g, n in places.items():
-        if g:
-            total[g[:-1]] += n
-            kinds[g[:-1]] += 1
-    known = {"": 1 / (kinds[""] + 1)}
+    known = {"": 1 / (1 + max((kinds for g, (_, _, kinds) in places.items() if len(g) == 1), default=0))}
 
     def probability(g: str) -> float:
         if g not in known:
-            context, lower = g[:-1], probability(g[1:])
-            n = total[context]
-            known[g] = max(places[g] - DISCOUNT, 0) / n + DISCOUNT * kinds[context] / n * lower if n else lower
+            lower = probability(g[1:])
+            n, total, kinds = places.get(g, (0, 0, 0))
+            known[g] = max(n - DISCOUNT, 0) / total + DISCOUNT * kinds / total * lower if total else lower
         return known[g]
 
     return probability
 
 
 def word_value(model: dict[str, float], word: str) -> float:
-    """How much likelier the toxic model finds a word, per letter."""
+    """How much likelier the toxic model finds a word, for its length."""
     total = n = 0
     for g in grams(word):
         value = model.get(g)
         total += model.get(g[:-1] + " ", 0.0) if value is None else value
         n += 1
-    return total / n
+    return total / (n + MORE_LETTERS)
 
 
 def score(docs: DataFrame, model: dict[str, float]) -> DataFrame:
@@ -135,14 +155,14 @@ def score(docs: DataFrame, model: dict[str, float]) -> DataFrame:
         for texts in batches:
             scores = []
             for text in texts:
-                first = second = 0.0
+                most = 0.0
                 for word in set(_WORD.findall((text or "").lower())):
                     value = known.get(word)
                     if value is None:
                         value = known[word] = word_value(shared.value, word)
-                    if value > second:
-                        first, second = max(first, value), min(first, value)
-                scores.append(1 / (1 + math.exp(-STEEPNESS * ((first + second) / 2 - TOXIC_FROM) - math.log(7 / 3))))
+                    if value > most:
+                        most = value
+                scores.append(1 / (1 + math.exp(-STEEPNESS * (most - TOXIC_FROM) - math.log(7 / 3))))
                 if len(known) > REMEMBERED:
                     known.clear()
             yield pd.Series(scores, dtype=float)
