@@ -24,7 +24,7 @@ LEAST_FAMILIAR = 0.8
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that score below 0.7; null and empty texts are not toxic."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.learn(labelled.sample(docs, labels, toxicity.TRAINING_ROWS))
+    model = toxicity.learn(labelled.sample(docs, labels, toxicity.TRAINING_ROWS), docs)
     return toxicity.score(docs, model).where("score < 0.7").select(docs.columns)
 
 
