@@ -13,6 +13,11 @@ any two linked documents are certain to share:
   the frequent ones.  These are dealt into blocks and indexed as pairs within
   a block: ``g`` shingles in a block of which at most one is shared leave
   ``g - 1`` unshared, so the prefix goes on until those add up to ``n // 4 + 1``.
+* The later a signature stands in a prefix, the more shingles before it are
+  missing from the other document.  So each carries its reach: the greatest
+  size of a document that could still be linked if nothing earlier is shared.
+  Only documents within each other's reach meet, which leaves two of equal
+  size the first seventh of their shingles instead of the first quarter.
 * The number of blocks follows the length of the longer document; a document
   close below a power of two is indexed for both lengths.
 
@@ -83,8 +88,8 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         links = links.unionByName(found)
         groups = materialize(components(links))
     open_ = _undecided(shared, groups)
-    others = open_.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "component")])
-    pairs = (open_.join(others, "key").where(f"component < _component and {_LENGTHS.format('n', '_n')}")
+    others = open_.select("key", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "reach", "component")])
+    pairs = (open_.join(others, "key").where("component < _component and n <= _reach and _n <= reach")
              .select(F.col("doc_id").alias("src"), F.col("_doc_id").alias("dst"), "n", F.col("_n").alias("m")).distinct())
     found = materialize(_linked(pairs, bits, docs))
     if not found.isEmpty():
@@ -145,38 +150,50 @@ def _frequent_shingles(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingle[order], top["n"].to_numpy(np.int64)[order]
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The signatures of one document, given its sorted shingles and the frequent ones."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of one document and their reach, given its sorted shingles and the frequent ones."""
     n = len(shingles)
     need = n // 4 + 1
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
     rare = shingles[~often]
     if len(rare) >= need:
-        return rare[:need]
+        return rare[:need], _reach(n, np.arange(need))
     late = shingles[often][np.lexsort((shingles[often], counts[at[often]]))]
-    found = [rare]
+    found, places = [rare], [np.arange(len(rare))]
     scale = n.bit_length() - 1
     for level in (scale, scale + 1):
         if level > scale and 4 * n < 3 * (1 << level):
             break
         if (1 << level) < SHORT:
             found.append(late[:need - len(rare)])
+            places.append(np.arange(len(rare), len(rare) + len(found[-1])))
             continue
         block = mix(late) & np.uint64((1 << (level - 1)) - 1)
         order = np.argsort(block, kind="stable")
         fresh = np.zeros(len(late), bool)  # the first of its block
         fresh[order] = np.concatenate(([True], block[order][1:] != block[order][:-1]))
-        upto = int(np.searchsorted(np.cumsum(~fresh), need - len(rare))) + 1
+        missing = np.cumsum(~fresh)  # at most one of each block is shared before the first signature in common
+        upto = int(np.searchsorted(missing, need - len(rare))) + 1
         order = order[order < upto]
-        tokens, blocks = late[order], block[order]
+        tokens, blocks, place = late[order], block[order], len(rare) + missing[order] - 1
         for step in range(1, len(tokens)):
             together = blocks[step:] == blocks[:-step]
             if not together.any():
                 break
             lo, hi = tokens[:-step][together], tokens[step:][together]
             found.append(mix(np.minimum(lo, hi) * np.uint64(3) + mix(np.maximum(lo, hi)) + np.uint64(level)))
-    return np.unique(np.concatenate(found))
+            places.append(place[step:][together])
+    keys, place = np.concatenate(found), np.concatenate(places)
+    order = np.lexsort((place, keys))
+    keys, place = keys[order], place[order]
+    first = np.concatenate(([True], keys[1:] != keys[:-1]))
+    return keys[first], _reach(n, place[first])
+
+
+def _reach(n: int, place: np.ndarray) -> np.ndarray:
+    # With `place` of n shingles missing, 3 * (n + m) <= 7 * (n - place) must hold for a document of m.
+    return (4 * n - 7 * place) // 3
 
 
 def bit_set(shingles: np.ndarray) -> np.ndarray:
@@ -188,7 +205,7 @@ def bit_set(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``(doc_id, n, keys, bits)``: size, signatures and bit set of each different text."""
+    """``(doc_id, n, keys, reach, bits)``: size, signatures with their reach and bit set of each different text."""
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,27 +216,29 @@ def _signed(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFra
                 key = (len(s), int(mix(s).sum())) if len(s) else None
                 if key and key not in known:  # copies within a task are linked already
                     known.add(key)
-                    rows.append((doc, len(s), signatures(s, *table.value).view(np.int64), bit_set(s)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "keys", "bits"])
+                    keys, reach = signatures(s, *table.value)
+                    rows.append((doc, len(s), keys.view(np.int64), reach.astype(np.int32), bit_set(s)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "keys", "reach", "bits"])
             if len(known) > COUNTED_AT_ONCE:
                 known.clear()
 
-    return materialize(docs.mapInPandas(sign, "doc_id long, n long, keys array<long>, bits array<long>"))
+    return materialize(docs.mapInPandas(sign, "doc_id long, n long, keys array<long>, reach array<int>, bits array<long>"))
 
 
 def _shared_signatures(signed: DataFrame) -> DataFrame:
-    """``(key, doc_id, n)`` for the signatures that several documents share."""
-    by_key = Window.partitionBy("key").orderBy("doc_id")
+    """``(key, doc_id, n, reach)`` for the signatures that a document shares with another of a size within reach."""
+    by_size = Window.partitionBy("key").orderBy("n", "doc_id")
     return materialize(
-        signed.select(F.explode("keys").alias("key"), "doc_id", "n")
-        .select("key", "doc_id", "n", F.lag("doc_id").over(by_key).alias("before"), F.lead("doc_id").over(by_key).alias("after"))
-        .where("doc_id != before or doc_id != after").select("key", "doc_id", "n"))
+        signed.select(F.explode(F.arrays_zip("keys", "reach")).alias("s"), "doc_id", "n")
+        .select("s.keys", "doc_id", "n", "s.reach").toDF("key", "doc_id", "n", "reach")
+        .select("*", F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"))
+        .where("4 * smaller >= 3 * n or larger <= reach").select("key", "doc_id", "n", "reach"))
 
 
 def _undecided(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(key, doc_id, n, component)`` for signatures whose documents are in several components."""
+    """``(key, doc_id, n, reach, component)`` for signatures whose documents are in several components."""
     placed = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
+              .select("key", "doc_id", "n", "reach", F.coalesce("component", "doc_id").alias("component")))
     several = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
                .where("lo < hi").select("key"))
     return materialize(placed.join(several, "key"))
