@@ -103,3 +103,7 @@ def test_pairs_are_counted_where_lists_are_unfolded(t):
     for df in (pq.collaboration_pairs(t.principals),):
         plan = plan_of(df)
         assert re.search(r"hashpartitioning\(nconst#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_collaborator_sets_drop_repeats_before_making_lists(t):
+    assert "flatten" not in plan_of(pq.collaborator_sets(t.principals))
