@@ -8,6 +8,7 @@ import pytest
 
 from reelspark.plans import catalogue as cat
 from reelspark.plans import feed as fq
+from reelspark.plans import network as nq
 from reelspark.plans import people as pq
 from reelspark.plans import titles as tq
 from reelspark.sources import Tables
@@ -107,3 +108,8 @@ def test_pairs_are_counted_where_lists_are_unfolded(t):
 
 def test_collaborator_sets_drop_repeats_before_making_lists(t):
     assert "flatten" not in plan_of(pq.collaborator_sets(t.principals))
+
+
+def test_title_similarity_shuffles_title_lists(t):
+    plan = plan_of(nq.title_similarity_by_cast(t.principals))
+    assert re.search(r"hashpartitioning\(s#\d+, \d+\), REPARTITION_BY_NUM", plan)
