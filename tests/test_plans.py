@@ -101,7 +101,7 @@ def test_collaborator_lists_form_no_pairs(t):
 
 def test_pairs_are_counted_where_lists_are_unfolded(t):
     # The shuffle holds cast lists by person, never single pairs.
-    for df in (pq.collaboration_pairs(t.principals),):
+    for df in (pq.collaboration_pairs(t.principals), pq.collaborator_weights(t.principals)):
         plan = plan_of(df)
         assert re.search(r"hashpartitioning\(nconst#\d+, \d+\), REPARTITION_BY_NUM", plan)
 
