@@ -101,9 +101,12 @@ def test_collaborator_lists_form_no_pairs(t):
 
 def test_pairs_are_counted_where_lists_are_unfolded(t):
     # The shuffle holds cast lists by person, never single pairs.
-    for df in (pq.collaboration_pairs(t.principals), pq.collaborator_weights(t.principals)):
+    for df in (pq.collaboration_pairs(t.principals), pq.collaborator_weights(t.principals),
+               pq.collaborator_counts(t.principals), pq.top_collaborators(t.principals)):
         plan = plan_of(df)
         assert re.search(r"hashpartitioning\(nconst#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(\w+#\d+, \w+#\d+, \d+\), ENSURE",
+                         plan_of(pq.collaborator_weights(t.principals)))
 
 
 def test_collaborator_sets_drop_repeats_before_making_lists(t):
