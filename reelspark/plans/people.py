@@ -32,12 +32,26 @@ HLL_LG_K = 14
 # Pairs of credits counted in one task, so that its table of pairs stays at a few hundred megabytes.
 PAIRS_PER_PARTITION = 1_000_000
 
+# Credits handled in one task.  Stored and shuffled credits are so compact that their bytes say little
+# about the memory that their groups take.
+CREDITS_PER_PARTITION = 250_000
+
 
 def person_credits(principals: DataFrame) -> DataFrame:
     """Credit rows that name a person: ``(tconst, nconst)``, repeats kept."""
     return principals.where(F.col("nconst").isNotNull()).select("tconst", "nconst")
 
 
+def by_title(principals: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the credits (default: all), partitioned by title into parts of bounded size.
+
+    Whatever is grouped or joined by title next needs no other shuffle, and no
+    task's memory grows with the table.
+    """
+    parts = principals.count() // CREDITS_PER_PARTITION + 1
+    return principals.select("tconst", *(columns or [c for c in principals.columns if c != "tconst"])).repartition(parts, "tconst")
+
+
 def title_cast(principals: DataFrame) -> DataFrame:
     """One row per (title, person) with ``w``, the person's number of credit rows on it.
 
@@ -309,7 +323,7 @@ def known_for_without_credit(principals: DataFrame, names: DataFrame) -> DataFra
 
 def credits_per_title(principals: DataFrame) -> DataFrame:
     """Cast and crew size of every credited title."""
-    return principals.groupBy("tconst").agg(
+    return by_title(principals, "nconst", "category").groupBy("tconst").agg(
         F.count(F.lit(1)).alias("n_credits"),
         F.count_distinct("nconst").alias("n_people"),
         F.count_if(F.col("category").isin(*ACTING_CATEGORIES)).alias("n_acting"),

@@ -116,3 +116,12 @@ def test_collaborator_sets_drop_repeats_before_making_lists(t):
 def test_title_similarity_shuffles_title_lists(t):
     plan = plan_of(nq.title_similarity_by_cast(t.principals))
     assert re.search(r"hashpartitioning\(s#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_credits_are_handled_in_parts_of_bounded_size(t, monkeypatch):
+    monkeypatch.setattr(pq, "CREDITS_PER_PARTITION", 10_000)
+    parts = t.principals.count() // 10_000 + 1
+    for name, df in {
+        "credits_per_title": pq.credits_per_title(t.principals),
+    }.items():  # grouped by title
+        assert re.search(rf"hashpartitioning\(tconst#\d+, {parts}\), REPARTITION_BY_NUM", plan_of(df)), name
