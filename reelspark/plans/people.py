@@ -332,7 +332,7 @@ def credits_per_title(principals: DataFrame) -> DataFrame:
 
 def credit_dedup(principals: DataFrame) -> DataFrame:
     """Credits with exact repeated rows removed (nulls compare equal)."""
-    return principals.dropDuplicates()
+    return by_title(principals).dropDuplicates().select(principals.columns)
 
 
 def credit_details(basics: DataFrame, ratings: DataFrame, principals: DataFrame,

@@ -124,5 +124,6 @@ def test_credits_are_handled_in_parts_of_bounded_size(t, monkeypatch):
     for name, df in {
         "credits_per_title": pq.credits_per_title(t.principals),
         "approx_distinct_collaborators": pq.approx_distinct_collaborators(t.principals),
+        "credit_dedup": pq.credit_dedup(t.principals),
     }.items():  # grouped by title
         assert re.search(rf"hashpartitioning\(tconst#\d+, {parts}\), REPARTITION_BY_NUM", plan_of(df)), name
