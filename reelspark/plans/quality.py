@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions import comma_list
+from reelspark.plans.people import by_title
 
 # Genre names the catalogue is expected to use.
 KNOWN_GENRES = (
@@ -69,7 +70,7 @@ def _counts(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
 def catalogue_quality_report(basics: DataFrame, ratings: DataFrame, principals: DataFrame,
                              names: DataFrame) -> DataFrame:
     """``(table_name, rule, n_rows)`` for every rule, zero counts included."""
-    copies = principals.groupBy(*principals.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = by_title(principals).groupBy(*principals.columns).agg(F.count(F.lit(1)).alias("_n"))
     credit_counts = copies.agg(
         F.sum(F.col("_n") - 1).alias("repeated_row"),
         F.sum(F.when(F.col("nconst").isNull(), F.col("_n")).otherwise(0)).alias("null_person"),
@@ -92,7 +93,7 @@ def quarantine_rule_breakers(spark: SparkSession, basics: DataFrame, ratings: Da
                           lambda r: r.isNotNull())
         out = df.withColumn("rule", F.explode(broken))
         out.write.mode("overwrite").parquet(f"{dst}/{table}")
-    w_rows = principals.groupBy(*principals.columns).agg(F.count(F.lit(1)).alias("copies"))
+    w_rows = by_title(principals).groupBy(*principals.columns).agg(F.count(F.lit(1)).alias("copies"))
     repeated = w_rows.where(F.col("copies") > 1).withColumn("rule", F.lit("repeated_row"))
     nulls = principals.where(F.col("nconst").isNull()).withColumn("copies", F.lit(1).cast("long")) \
         .withColumn("rule", F.lit("null_person"))

@@ -10,6 +10,7 @@ from reelspark.plans import catalogue as cat
 from reelspark.plans import feed as fq
 from reelspark.plans import network as nq
 from reelspark.plans import people as pq
+from reelspark.plans import quality as qa
 from reelspark.plans import titles as tq
 from reelspark.sources import Tables
 
@@ -125,5 +126,6 @@ def test_credits_are_handled_in_parts_of_bounded_size(t, monkeypatch):
         "credits_per_title": pq.credits_per_title(t.principals),
         "approx_distinct_collaborators": pq.approx_distinct_collaborators(t.principals),
         "credit_dedup": pq.credit_dedup(t.principals),
+        "catalogue_quality_report": qa.catalogue_quality_report(t.basics, t.ratings, t.principals, t.names),
     }.items():  # grouped by title
         assert re.search(rf"hashpartitioning\(tconst#\d+, {parts}\), REPARTITION_BY_NUM", plan_of(df)), name
