@@ -197,9 +197,14 @@ def _spread(rows: DataFrame, credits: DataFrame) -> DataFrame:
 
     The lists shrink so well in a shuffle that its size says little about the pairs.
     """
+    return rows.repartition(_pair_partitions(credits), "nconst")
+
+
+def _pair_partitions(credits: DataFrame) -> int:
+    """In how many partitions the pairs of credits on one title are counted."""
     sizes = credits.groupBy("tconst").agg(F.count(F.lit(1)).alias("n"))
     pairs = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-    return rows.repartition(int(pairs // PAIRS_PER_PARTITION) + 1, "nconst")
+    return int(pairs // PAIRS_PER_PARTITION) + 1
 
 
 def collaborator_weights(principals: DataFrame) -> DataFrame:
@@ -274,11 +279,12 @@ def top_collaborators(principals: DataFrame, k: int = 5) -> DataFrame:
 
 def director_actor_pairs(principals: DataFrame, k: int = 5) -> DataFrame:
     """For each director, the ``k`` acting people sharing the most titles with them."""
-    named = principals.where(F.col("nconst").isNotNull())
-    directors = named.where(F.col("category") == "director") \
-        .select("tconst", F.col("nconst").alias("director")).distinct()
-    acting = named.where(F.col("category").isin(*ACTING_CATEGORIES)).select("tconst", "nconst").distinct()
-    pairs = directors.join(acting, "tconst").where(F.col("director") != F.col("nconst"))
+    casts = by_title(principals, "nconst", "category").groupBy("tconst").agg(
+        F.collect_set(F.when(F.col("category") == "director", F.col("nconst"))).alias("directors"),
+        F.collect_set(F.when(F.col("category").isin(*ACTING_CATEGORIES), F.col("nconst"))).alias("acting"))
+    rows = casts.select(F.explode("directors").alias("director"), "acting")
+    pairs = (rows.select("director", F.explode("acting").alias("nconst")).where(F.col("director") != F.col("nconst"))
+             .repartition(_pair_partitions(principals), "director", "nconst"))
     shared = pairs.groupBy("director", "nconst").agg(F.count(F.lit(1)).alias("shared_titles"))
     top = top_k_per_group(shared, ["director"], [("shared_titles", True), ("nconst", False)], k)
     return top.select("director", F.col("rank").cast("int"), "nconst", "shared_titles")

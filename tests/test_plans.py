@@ -127,5 +127,6 @@ def test_credits_are_handled_in_parts_of_bounded_size(t, monkeypatch):
         "approx_distinct_collaborators": pq.approx_distinct_collaborators(t.principals),
         "credit_dedup": pq.credit_dedup(t.principals),
         "catalogue_quality_report": qa.catalogue_quality_report(t.basics, t.ratings, t.principals, t.names),
+        "director_actor_pairs": pq.director_actor_pairs(t.principals),
     }.items():  # grouped by title
         assert re.search(rf"hashpartitioning\(tconst#\d+, {parts}\), REPARTITION_BY_NUM", plan_of(df)), name
