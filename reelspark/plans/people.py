@@ -344,11 +344,14 @@ def credit_dedup(principals: DataFrame) -> DataFrame:
 def credit_details(basics: DataFrame, ratings: DataFrame, principals: DataFrame,
                    names: DataFrame) -> DataFrame:
     """Each distinct credit with its title, year, rating and person name (left joins)."""
-    credits = credit_dedup(principals).select("tconst", "ordering", "nconst", "category")
-    return (credits
+    # Names join the bare credits, so that titles and ratings are shuffled with them only once.  Credits of
+    # one title and place are copies, so the role lists are not needed to tell them apart.
+    named = (principals.select("tconst", "ordering", "nconst", "category")
+             .join(names.select("nconst", "primaryName"), "nconst", "left")
+             .repartition(principals.count() // CREDITS_PER_PARTITION + 1, "tconst"))
+    return (named.dropDuplicates(["tconst", "ordering", "nconst", "category"])
             .join(basics.select("tconst", "primaryTitle", "titleType", "startYear"), "tconst", "left")
             .join(ratings.select("tconst", "averageRating", "numVotes"), "tconst", "left")
-            .join(names.select("nconst", "primaryName"), "nconst", "left")
             .select("tconst", "ordering", "nconst", "category", "primaryTitle", "titleType",
                     "startYear", "averageRating", "numVotes", "primaryName"))
 

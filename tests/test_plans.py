@@ -130,3 +130,7 @@ def test_credits_are_handled_in_parts_of_bounded_size(t, monkeypatch):
         "director_actor_pairs": pq.director_actor_pairs(t.principals),
     }.items():  # grouped by title
         assert re.search(rf"hashpartitioning\(tconst#\d+, {parts}\), REPARTITION_BY_NUM", plan_of(df)), name
+
+
+def test_credit_details_leave_role_lists_unread(t):
+    assert "characters" not in plan_of(pq.credit_details(t.basics, t.ratings, t.principals, t.names))
