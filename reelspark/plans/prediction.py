@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions import genre_list
+from reelspark.session import materialize
 
 NUMERIC = ["year", "year_missing", "log_runtime", "runtime_missing", "cast_mean", "cast_mean_missing",
            "cast_known", "cast_size", "is_adult"]
@@ -95,6 +96,7 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def rating_prediction_unrated(basics: DataFrame, ratings: DataFrame, principals: DataFrame) -> DataFrame:
     """A predicted rating for every title without a rating."""
-    features = title_features(basics, ratings, principals)
+    # The search passes over the features many times.
+    features = materialize(title_features(basics, ratings, principals))
     model = fit_rating_model(features)
     return predict(model, features.where(F.col("label").isNull()))

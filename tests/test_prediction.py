@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from reelspark.plans import prediction as pr
 from reelspark.sources import Tables
+from tests.test_plans import plan_of
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -27,6 +28,7 @@ def test_held_out_accuracy(spark, sf001):
 def test_predicts_every_unrated_title(spark, sf0001):
     t = Tables(spark, sf0001)
     out = pr.rating_prediction_unrated(t.basics, t.ratings, t.principals)
+    assert "Join" not in plan_of(out)  # features are read, not computed again
     unrated = t.basics.join(t.ratings, "tconst", "left_anti")
     assert sorted(r[0] for r in out.select("tconst").collect()) == sorted(
         r[0] for r in unrated.select("tconst").collect())
