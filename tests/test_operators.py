@@ -5,6 +5,7 @@ import collections
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from reelspark.operators import graph
 from reelspark.operators import (
     best_other_in_group, best_per_group, join_left_defaults, self_pairs, top_k_global, top_k_per_group,
     value_mode,
@@ -110,3 +111,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         c = rows_of(pq.generation_top_actors(t.ratings, shuffled, t.names.repartition(parts)))
         d = rows_of(pq.generation_top_actors(t.ratings, t.principals, t.names))
         assert_same_rows(c, d)
+
+
+def test_bipartite_components_compare_numbers(spark, monkeypatch):
+    seen, real = [], graph.components
+    monkeypatch.setattr(graph, "components", lambda links, *names: seen.append(links.dtypes) or real(links, *names))
+    rows = [("b", "x"), ("c", "x"), ("c", "y"), ("a", "y"), ("d", "z"), (None, "z"), ("e", None)]
+    out = graph.bipartite_components(spark.createDataFrame(rows, "node string, hub string"))
+    assert {(r["node"], r["component"]) for r in out.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")}
+    assert {kind for _, kind in seen[0]} == {"bigint"}
