@@ -38,11 +38,18 @@ from reelspark.plans.feed import classify_lines
 from reelspark.schemas import RATINGS_FEED
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder's feed files as a stream of raw lines."""
+def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder's feed files as a stream of raw lines.
+
+    A micro-batch takes so many files or, better where deliveries are many and
+    small, so many bytes: every batch costs a round over the whole state.
+    """
     reader = spark.readStream.schema(RATINGS_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(landing_dir)
 
 
@@ -167,9 +174,9 @@ def feed_quality(spark: SparkSession, landing_dir: str, work_dir: str,
         F.coalesce("invalid_lines", F.lit(0)).alias("invalid_lines"), "deliveries")
 
 
-def ratings_latest(spark: SparkSession, landing_dir: str, work_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def ratings_latest(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Run the latest-rating stream over the landing folder and return the current table."""
-    latest_ratings(feed_stream(spark, landing_dir, max_files_per_trigger),
+    latest_ratings(feed_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger),
                    f"{work_dir}/cp_latest", f"{work_dir}/latest")
     return read_latest_ratings(spark, f"{work_dir}/latest")

@@ -85,3 +85,12 @@ def test_bounded_state_gives_the_same_counts(spark):
     quality = fs.feed_quality(spark, pattern, f"{work}/quality", horizon="30 days")
     got = {r["file_name"][14:24]: (r["valid_lines"], r["invalid_lines"], r["deliveries"]) for r in rows_of(quality)}
     assert got == {"2026-01-01": (3, 0, 2), "2026-01-03": (2, 1, 1), "2026-01-02": (3, 0, 1)}
+
+
+def test_small_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    for i, rows in enumerate((DAY1, DAY3, DAY2_LATE, DAY1_AGAIN)):
+        _land(spark, f"{work}/landing", i, rows)
+    latest = fs.ratings_latest(spark, f"{work}/landing/arrival-*", work, max_bytes_per_trigger=1 << 20)
+    assert {(r["tconst"], r["numVotes"]) for r in rows_of(latest)} == {("tt01", 30), ("tt02", 21), ("tt03", 5)}
+    assert [x for x in os.listdir(f"{work}/latest") if x.startswith("batch_id=")] == ["batch_id=0"]
