@@ -20,7 +20,10 @@ replayed after a failure is never counted twice.
   often a line is repeated or a file redelivered, so summing the per-batch
   counts gives exact distinct counts.  Late files simply add to the days or
   files they belong to.
-* ``feed_daily_volume`` and ``feed_quality`` compose ``distinct_counts``.
+* ``store_numbers``: every micro-batch stores the numbers it met as bitmaps,
+  which are united when they are counted.  It suits identities that are
+  numbers, such as the lines of a file, and needs no state at all.
+* ``feed_daily_volume`` and ``feed_quality`` are composed of these.
 
 On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider so de-duplication state lives on local disk, not the heap,
@@ -131,24 +134,48 @@ def read_counts(spark: SparkSession, output_dir: str, report_keys: Sequence[str]
     return spark.read.parquet(output_dir).groupBy(*report_keys).agg(F.sum("n").alias("n"))
 
 
-def feed_daily_volume(spark: SparkSession, landing_dir: str, work_dir: str,
-                      max_files_per_trigger: int | None = None, horizon: str | None = None) -> DataFrame:
+def store_numbers(rows: DataFrame, keys: Sequence[str], number: str, checkpoint_dir: str, output_dir: str) -> None:
+    """Store, as a stream, which values of the column ``number`` occur for each of ``keys``.
+
+    A micro-batch adds one bitmap for each key and block of 32,768 numbers.
+    :func:`count_numbers` unites those of all batches, so repeats and replays
+    never count twice and the stream has no state that grows with its lines.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = (batch.groupBy(*keys, F.bitmap_bucket_number(number).alias("block"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("held")))
+        held.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    _run(rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write), True, None)
+
+
+def count_numbers(spark: SparkSession, output_dir: str, keys: Sequence[str], report_keys: Sequence[str]) -> DataFrame:
+    """How many different numbers a ``store_numbers`` job has met: ``(*report_keys, n)``."""
+    held = spark.read.parquet(output_dir).groupBy(*keys, "block").agg(F.bitmap_or_agg("held").alias("held"))
+    return held.groupBy(*report_keys).agg(F.sum(F.bitmap_count("held")).alias("n"))
+
+
+def feed_daily_volume(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
+                      horizon: str | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Per business day: distinct valid lines (``updates``) and distinct titles.
 
-    Two de-duplicating streams over the landing folder: valid lines by
-    ``(file_name, line_no)`` and day-titles by ``(business_date, tconst)``.
+    Two streams over the landing folder store the line numbers of each file
+    and the title numbers of each day.  Neither keeps state, so there is
+    nothing for ``horizon`` to bound.
     """
-    valid = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger), dedupe=False) \
-        .where(F.col("reason").isNull())
-    distinct_counts(valid.select("file_name", "line_no", "business_date", "received_at"),
-                    ["file_name", "line_no"], ["business_date"], f"{work_dir}/cp_updates",
-                    f"{work_dir}/updates", horizon=horizon)
-    valid = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger), dedupe=False) \
+    line_keys, title_keys = ["file_name", "business_date"], ["business_date", "digits", "lead"]
+    valid = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger), dedupe=False) \
         .where(F.col("reason").isNull())
-    distinct_counts(valid.select("business_date", "tconst", "received_at"), ["business_date", "tconst"],
-                    ["business_date"], f"{work_dir}/cp_titles", f"{work_dir}/titles", horizon=horizon)
-    updates = read_counts(spark, f"{work_dir}/updates", ["business_date"]).withColumnRenamed("n", "updates")
-    titles = read_counts(spark, f"{work_dir}/titles", ["business_date"]).withColumnRenamed("n", "titles")
+    store_numbers(valid, line_keys, "line_no", f"{work_dir}/cp_updates", f"{work_dir}/updates")
+    # The id of a valid line is "tt" and digits: their count, those before the last nine, and these as a number.
+    valid = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger), dedupe=False) \
+        .where(F.col("reason").isNull()).selectExpr(
+            "business_date", "length(tconst) - 2 AS digits", "substring(tconst, 3, greatest(length(tconst) - 11, 0)) AS lead",
+            "CAST(right(substring(tconst, 3), 9) AS BIGINT) AS number")
+    store_numbers(valid, title_keys, "number", f"{work_dir}/cp_titles", f"{work_dir}/titles")
+    updates = count_numbers(spark, f"{work_dir}/updates", line_keys, ["business_date"]).withColumnRenamed("n", "updates")
+    titles = count_numbers(spark, f"{work_dir}/titles", title_keys, ["business_date"]).withColumnRenamed("n", "titles")
     return updates.join(titles, "business_date").select(
         "business_date", F.col("updates").cast("long"), F.col("titles").cast("long"))
 

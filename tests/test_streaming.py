@@ -94,3 +94,13 @@ def test_small_files_share_a_batch(spark):
     latest = fs.ratings_latest(spark, f"{work}/landing/arrival-*", work, max_bytes_per_trigger=1 << 20)
     assert {(r["tconst"], r["numVotes"]) for r in rows_of(latest)} == {("tt01", 30), ("tt02", 21), ("tt03", 5)}
     assert [x for x in os.listdir(f"{work}/latest") if x.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_daily_volume_tells_all_ids_apart_without_state(spark):
+    # Made-up ids that differ in leading zeros or early digits only.
+    ids = ["tt1", "tt01", "tt001234567890", "tt1234567890", "tt2234567890", "tt000000000", "tt1"]
+    work = tempfile.mkdtemp(prefix="run-")
+    _land(spark, f"{work}/landing", 0, _file("title.ratings.2026-01-01.000.tsv", 1, [f"{x}\t5.0\t10" for x in ids], dt.datetime(2026, 1, 1, 6)))
+    volume = fs.feed_daily_volume(spark, f"{work}/landing/arrival-*", work)
+    assert [(r["updates"], r["titles"]) for r in rows_of(volume)] == [(7, 6)]
+    assert not os.path.exists(f"{work}/cp_updates/state") and not os.path.exists(f"{work}/cp_titles/state")
