@@ -180,18 +180,20 @@ def feed_daily_volume(spark: SparkSession, landing_dir: str, work_dir: str, max_
         "business_date", F.col("updates").cast("long"), F.col("titles").cast("long"))
 
 
-def feed_quality(spark: SparkSession, landing_dir: str, work_dir: str,
-                 max_files_per_trigger: int | None = None, horizon: str | None = None) -> DataFrame:
-    """Per delivered file: distinct valid and invalid data lines, and distinct deliveries."""
-    data = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger), dedupe=False) \
-        .select("file_name", "line_no", F.col("reason").isNull().alias("valid"), "received_at")
-    distinct_counts(data, ["file_name", "line_no"], ["file_name", "valid"],
-                    f"{work_dir}/cp_lines", f"{work_dir}/lines", horizon=horizon)
-    raw = feed_stream(spark, landing_dir, max_files_per_trigger).select("file_name", "delivery_id",
-                                                                        "received_at")
+def feed_quality(spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
+                 horizon: str | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Per delivered file: distinct valid and invalid data lines, and distinct deliveries.
+
+    Only deliveries are kept as state, which ``horizon`` bounds.
+    """
+    data = classify_lines(feed_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger), dedupe=False) \
+        .select("file_name", "line_no", F.col("reason").isNull().alias("valid"))
+    store_numbers(data, ["file_name", "valid"], "line_no", f"{work_dir}/cp_lines", f"{work_dir}/lines")
+    raw = feed_stream(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger).select(
+        "file_name", "delivery_id", "received_at")
     distinct_counts(raw, ["file_name", "delivery_id"], ["file_name"],
                     f"{work_dir}/cp_deliveries", f"{work_dir}/deliveries", horizon=horizon)
-    lines = read_counts(spark, f"{work_dir}/lines", ["file_name", "valid"]).groupBy("file_name").agg(
+    lines = count_numbers(spark, f"{work_dir}/lines", ["file_name", "valid"], ["file_name", "valid"]).groupBy("file_name").agg(
         F.sum(F.when(F.col("valid"), F.col("n")).otherwise(0)).cast("long").alias("valid_lines"),
         F.sum(F.when(~F.col("valid"), F.col("n")).otherwise(0)).cast("long").alias("invalid_lines"))
     deliveries = read_counts(spark, f"{work_dir}/deliveries", ["file_name"]) \

@@ -71,6 +71,7 @@ def test_distinct_counts_resume_without_double_counting(spark):
     quality = fs.feed_quality(spark, pattern, f"{work}/quality")
     got = {r["file_name"][14:24]: (r["valid_lines"], r["invalid_lines"], r["deliveries"]) for r in rows_of(quality)}
     assert got == {"2026-01-01": (3, 0, 2), "2026-01-03": (2, 1, 1), "2026-01-02": (3, 0, 1)}
+    assert not os.path.exists(f"{work}/quality/cp_lines/state")
 
 
 def test_bounded_state_gives_the_same_counts(spark):
